@@ -26,7 +26,6 @@ from paperlake.functions.columns import (
 )
 from paperlake.schemas import NORMALIZED, WORKS_COLUMNS
 
-NO_REFERENCES = F.lit(None).cast("array<string>")
 NAME_AFFILIATION = "array<struct<name:string,affiliation:string>>"
 
 
@@ -50,7 +49,7 @@ def normalize_arxiv(raw: DataFrame) -> DataFrame:
             F.year(pub_date).alias("year"),
             "doi",
             F.col("journal_ref").alias("venue_name"),
-            NO_REFERENCES.alias("referenced_works"),
+            F.lit(None).cast("array<string>").alias("referenced_works"),
             utc_instant("_ingested_at").alias("_ingested_at"),
         )
     )
@@ -73,7 +72,7 @@ def normalize_pubmed(raw: DataFrame) -> DataFrame:
             F.year(pub_date).alias("year"),
             "doi",
             F.col("journal").alias("venue_name"),
-            NO_REFERENCES.alias("referenced_works"),
+            F.lit(None).cast("array<string>").alias("referenced_works"),
             utc_instant("_ingested_at").alias("_ingested_at"),
         )
     )

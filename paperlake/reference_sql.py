@@ -1,3 +1,5 @@
 """Index of the reference SQL kept beside the operators, keyed by query name."""
 
-ALL: dict[str, str] = {}
+from paperlake.operators.etl_reference import REFERENCE_SQL as _ETL
+
+ALL: dict[str, str] = {**_ETL}
