@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.operators import etl, graph, rankings
+from paperlake.operators import etl, graph, rankings, selection, stats
 from paperlake.plans.etl_job import Curated, curate, run_etl
 from paperlake.session import scratch_path
 from paperlake.sources.records import read_all_records, read_records, read_table
@@ -205,7 +205,117 @@ def approx_citation_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return rankings.approx_citation_quantiles(metrics_of(corpus(spark, root)))
 
 
+
+
+# Corpus statistics and data quality ----------------------------------------------------
+
+
+def overall_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Uses in-degrees directly: the metrics table's citation_count is the same value."""
+    c = corpus(spark, root)
+    return stats.overall_stats(c.works, graph.citation_counts(graph.valid_edges(c.citations, c.works), c.works))
+
+
+def yearly_stats(spark: SparkSession, root: str) -> DataFrame:
+    return stats.yearly_stats(corpus(spark, root).works)
+
+
+def field_year_stats(spark: SparkSession, root: str) -> DataFrame:
+    return stats.field_year_stats(corpus(spark, root).works)
+
+
+def top_fields(spark: SparkSession, root: str) -> DataFrame:
+    return stats.top_fields(corpus(spark, root).works)
+
+
+def field_share(spark: SparkSession, root: str) -> DataFrame:
+    return stats.field_share(corpus(spark, root).works)
+
+
+def source_share(spark: SparkSession, root: str) -> DataFrame:
+    return stats.source_share(corpus(spark, root).works)
+
+
+def year_source_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return stats.year_source_matrix(corpus(spark, root).works)
+
+
+def year_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return stats.year_distribution(corpus(spark, root).works)
+
+
+def source_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return stats.source_distribution(corpus(spark, root).works)
+
+
+def missing_rates(spark: SparkSession, root: str) -> DataFrame:
+    return stats.missing_rates(corpus(spark, root).works)
+
+
+def year_balance(spark: SparkSession, root: str) -> DataFrame:
+    return stats.year_balance(corpus(spark, root).works)
+
+
+def ingest_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    raw = read_all_records(spark, root)
+    c = curate(raw)
+    return stats.ingest_quality_report(etl.unify_sources(raw), c.works, c.work_authors)
+
+
+# Corpus selection and landing summaries ------------------------------------------------
+
+def _most_frequent(df: DataFrame, col, n: int) -> list:
+    """The ``n`` most frequent non-null values of an expression (a bounded top-k)."""
+    top = (
+        df.select(col.alias("v")).where(F.col("v").isNotNull())
+        .groupBy("v").count().orderBy(F.col("count").desc(), F.col("v").asc()).limit(n)
+    )
+    return [r["v"] for r in top.collect()]
+
+
+def select_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """arXiv records in the three most common categories, submitted 2015 to 2024."""
+    from datetime import date
+
+    arxiv = read_records(spark, root, "arxiv")
+    cats = _most_frequent(arxiv, F.explode("categories"), 3)
+    return selection.select_by_category(arxiv, cats, date(2015, 1, 1), date(2024, 12, 31))
+
+
+def select_by_phrase(spark: SparkSession, root: str) -> DataFrame:
+    """PubMed records mentioning any of the three most common long title words."""
+    pubmed = read_records(spark, root, "pubmed")
+    words = F.explode(F.split(F.lower("title"), r"[^\p{L}\p{N}_]+"))
+    phrases = _most_frequent(pubmed.select(words.alias("w")).where(F.length("w") >= 7), F.col("w"), 3)
+    return selection.select_by_phrase(pubmed, phrases)
+
+
+def select_by_concept(spark: SparkSession, root: str) -> DataFrame:
+    """OpenAlex records with a common concept, published 2010 to 2025, with a DOI, cited more than 5 times."""
+    from datetime import date
+
+    openalex = read_records(spark, root, "openalex")
+    concepts = _most_frequent(openalex, F.explode("concepts.id"), 3)
+    return selection.select_by_concept(openalex, concepts, date(2010, 1, 1), date(2025, 12, 31), True, 5)
+
+
+def year_balanced_sample(spark: SparkSession, root: str) -> DataFrame:
+    return selection.year_balanced_sample(read_records(spark, root, "arxiv"))
+
+
+def cap_per_source(spark: SparkSession, root: str) -> DataFrame:
+    return selection.cap_per_source(read_all_records(spark, root))
+
+
+def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    return selection.ingest_summary(read_all_records(spark, root))
+
+
+def approx_corpus_overview(spark: SparkSession, root: str) -> DataFrame:
+    return selection.approx_corpus_overview(read_all_records(spark, root))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "etl", "graph", "rankings", "Curated", "curate", "run_etl",
-    "scratch_path", "read_all_records", "read_records", "read_table", "annotations",
+    "scratch_path", "read_all_records", "read_records", "read_table", "annotations", "selection", "stats",
 }]

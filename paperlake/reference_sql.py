@@ -1,5 +1,6 @@
 """Index of the reference SQL kept beside the operators, keyed by query name."""
 
 from paperlake.operators.etl_reference import REFERENCE_SQL as _ETL
+from paperlake.operators.stats_reference import REFERENCE_SQL as _STATS
 
-ALL: dict[str, str] = {**_ETL}
+ALL: dict[str, str] = {**_ETL, **_STATS}
