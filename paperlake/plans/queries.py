@@ -8,6 +8,7 @@ take and return DataFrames and can be composed differently.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -315,7 +316,168 @@ def approx_corpus_overview(spark: SparkSession, root: str) -> DataFrame:
     return selection.approx_corpus_overview(read_all_records(spark, root))
 
 
+
+
+# Text features, topics and trends ---------------------------------------------------------
+
+def _word_lists(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.sources.records import read_word_lists
+
+    return read_word_lists(spark, root)
+
+
+def _tokens(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import text
+
+    stop = text.word_list(_word_lists(spark, root), "stop")
+    return text.tokenize_abstracts(corpus(spark, root).works, stop).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _topic_run(spark: SparkSession, root: str):
+    from paperlake.plans.analytics_job import topic_outputs
+
+    c = corpus(spark, root)
+    return c, topic_outputs(c.works, _word_lists(spark, root))
+
+
+def tokenize_abstracts(spark: SparkSession, root: str) -> DataFrame:
+    return _tokens(spark, root)
+
+
+def build_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import text
+
+    return text.build_vocabulary(_tokens(spark, root))
+
+
+def bigram_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import text
+
+    return text.bigram_vocabulary(_tokens(spark, root))
+
+
+def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import text
+
+    tokens = _tokens(spark, root)
+    return text.tfidf_weights(tokens, text.build_vocabulary(tokens))
+
+
+def fit_topics(spark: SparkSession, root: str) -> DataFrame:
+    return _topic_run(spark, root)[1].terms
+
+
+def label_topics(spark: SparkSession, root: str) -> DataFrame:
+    return _topic_run(spark, root)[1].topics
+
+
+def assign_topics(spark: SparkSession, root: str) -> DataFrame:
+    return _topic_run(spark, root)[1].work_topics
+
+
+def list_topics(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import topics
+
+    _, t = _topic_run(spark, root)
+    return topics.list_topics(t.topics, t.work_topics)
+
+
+def topic_papers(spark: SparkSession, root: str) -> DataFrame:
+    """Page 1 of topic 0."""
+    from paperlake.operators import topics
+
+    c, t = _topic_run(spark, root)
+    return topics.topic_papers(c.works, t.work_topics, 0)
+
+
+def topic_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Top authors of topic 0."""
+    from paperlake.operators import topics
+
+    c, t = _topic_run(spark, root)
+    return topics.topic_authors(c.authors, c.work_authors, t.work_topics, 0)
+
+
+def topic_year_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Year histogram of topic 0."""
+    from paperlake.operators import topics
+
+    c, t = _topic_run(spark, root)
+    return topics.topic_year_histogram(c.works, t.work_topics, 0)
+
+
+def topic_details(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import topics
+
+    c, t = _topic_run(spark, root)
+    return topics.topic_details(t.topics, c.works, t.work_topics, c.authors, c.work_authors)
+
+
+def _trends(spark: SparkSession, root: str):
+    from paperlake.operators import trends
+
+    c, t = _topic_run(spark, root)
+    return c, t, trends.topic_trends(t.work_topics, t.topics)
+
+
+def topic_trends(spark: SparkSession, root: str) -> DataFrame:
+    return _trends(spark, root)[2]
+
+
+def topic_growth(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import trends
+
+    return trends.topic_growth(_trends(spark, root)[2])
+
+
+def emerging_topics(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import text, trends
+
+    _, _, tr = _trends(spark, root)
+    generic = text.word_list(_word_lists(spark, root), "generic")
+    return trends.emerging_topics(tr, trends.topic_growth(tr), generic)
+
+
+def filter_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Trend rows of 2015 to 2024, all topics."""
+    from paperlake.operators import trends
+
+    return trends.filter_trends(_trends(spark, root)[2], None, 2015, 2024)
+
+
+def why_trending(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import trends
+
+    c, t, tr = _trends(spark, root)
+    return trends.why_trending(tr, c.works, t.work_topics)
+
+
+def topic_year_matrix(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import trends
+
+    return trends.topic_year_matrix(_trends(spark, root)[2])
+
+
+def leading_topics(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import trends
+
+    return trends.leading_topics(_trends(spark, root)[2], "share")
+
+
+def overview(spark: SparkSession, root: str) -> DataFrame:
+    c, t = _topic_run(spark, root)
+    return stats.overview(c.works, c.work_authors, c.citations, t.work_topics)
+
+
+def analytics_run(spark: SparkSession, root: str) -> DataFrame:
+    """ETL then analytics into fresh folders below the shared folder; one row per written table."""
+    from paperlake.plans.analytics_job import run_analytics
+
+    curated = run_etl(spark, read_all_records(spark, root), scratch_path(spark, "curated"))
+    return run_analytics(spark, curated, _word_lists(spark, root), scratch_path(spark, "analytics"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "etl", "graph", "rankings", "Curated", "curate", "run_etl",
+    "DataFrame", "SparkSession", "F", "StorageLevel", "etl", "graph", "rankings", "Curated", "curate", "run_etl",
     "scratch_path", "read_all_records", "read_records", "read_table", "annotations", "selection", "stats",
 }]

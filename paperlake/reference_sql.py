@@ -2,5 +2,6 @@
 
 from paperlake.operators.etl_reference import REFERENCE_SQL as _ETL
 from paperlake.operators.stats_reference import REFERENCE_SQL as _STATS
+from paperlake.operators.text_reference import REFERENCE_SQL as _TEXT
 
-ALL: dict[str, str] = {**_ETL, **_STATS}
+ALL: dict[str, str] = {**_ETL, **_STATS, **_TEXT}
