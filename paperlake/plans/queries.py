@@ -477,6 +477,134 @@ def analytics_run(spark: SparkSession, root: str) -> DataFrame:
     return run_analytics(spark, curated, _word_lists(spark, root), scratch_path(spark, "analytics"))
 
 
+
+
+# Search ------------------------------------------------------------------------------------
+
+def _search_requests(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "search_requests")
+
+
+def _documents_of(spark: SparkSession, c: Curated) -> DataFrame:
+    from paperlake.operators import search
+
+    return search.search_documents(c.works, metrics_of(c), c.work_authors, c.authors)
+
+
+def _built_index(spark: SparkSession, root: str, stem_terms: bool = True):
+    from paperlake.operators import text
+    from paperlake.plans.search_job import build_index
+
+    stop = text.word_list(_word_lists(spark, root), "stop")
+    return build_index(_documents_of(spark, corpus(spark, root)), stop, stem_terms), stop
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The search documents, written under the shared folder and read back."""
+    docs = _documents_of(spark, corpus(spark, root))
+    out = scratch_path(spark, "search-documents")
+    docs.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def build_postings(spark: SparkSession, root: str) -> DataFrame:
+    """The postings table, written sorted by field and term and read back."""
+    from paperlake.plans.search_job import write_index
+
+    built, _ = _built_index(spark, root)
+    return write_index(spark, built, scratch_path(spark, "search-index")).index.postings
+
+
+def search_ranked(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import search
+
+    built, stop = _built_index(spark, root)
+    return search.search_ranked(built.index, _search_requests(spark, root), stop)
+
+
+def search_fuzzy(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import search
+
+    built, stop = _built_index(spark, root)
+    return search.search_fuzzy(built.index, _search_requests(spark, root), stop)
+
+
+def _all_hits(spark: SparkSession, root: str):
+    from paperlake.operators import search
+
+    built, stop = _built_index(spark, root)
+    reqs = _search_requests(spark, root)
+    hits = search.search_ranked(built.index, reqs, stop).unionByName(search.search_fuzzy(built.index, reqs, stop))
+    return built, hits, reqs
+
+
+def search_page(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import search
+
+    built, hits, reqs = _all_hits(spark, root)
+    return search.search_page(hits, built.documents, reqs)
+
+
+def search_facets(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import search
+
+    built, hits, reqs = _all_hits(spark, root)
+    return search.search_facets(hits, built.documents, reqs)
+
+
+def suggest_titles(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import search
+
+    docs = _documents_of(spark, corpus(spark, root))
+    return search.suggest_titles(docs, _search_requests(spark, root))
+
+
+def search_substring(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.operators import search
+
+    c = corpus(spark, root)
+    return search.search_substring(c.works, None, _search_requests(spark, root))
+
+
+def rebuild_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write documents and postings into a fresh folder; per-field statistics."""
+    from paperlake.operators import search
+    from paperlake.plans.search_job import write_index
+
+    built, _ = _built_index(spark, root)
+    written = write_index(spark, built, scratch_path(spark, "search-index"))
+    return search.index_stats(written.index)
+
+
+DEFAULT_CUT = "2026-03-01"
+
+
+def _landed_before(raw: dict[str, DataFrame], cut: str, before: bool) -> dict[str, DataFrame]:
+    cond = F.col("ingest_date") < F.lit(cut).cast("date")
+    return {s: df.where(cond if before else ~cond) for s, df in raw.items()}
+
+
+def upsert_search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Index the rows landed before the cut date, then upsert the documents of the later rows.
+
+    Postings of replaced documents are rewritten and term statistics recomputed
+    over the resulting set; the returned rows are the resulting documents.
+    """
+    from paperlake.operators import search, text
+    from paperlake.plans.search_job import BuiltIndex, write_index
+
+    raw = read_all_records(spark, root)
+    stop = text.word_list(_word_lists(spark, root), "stop")
+    existing = _documents_of(spark, curate(_landed_before(raw, DEFAULT_CUT, True)))
+    updates = _documents_of(spark, curate(_landed_before(raw, DEFAULT_CUT, False)))
+    old = write_index(spark, BuiltIndex(existing, search.index_of(search.build_postings(existing, stop))),
+                      scratch_path(spark, "search-index"))
+    docs = search.upsert_documents(old.documents, updates)
+    postings = search.upsert_postings(old.index.postings, updates, stop)
+    new = write_index(spark, BuiltIndex(docs, search.index_of(postings)), scratch_path(spark, "search-index"))
+    return new.documents
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "StorageLevel", "etl", "graph", "rankings", "Curated", "curate", "run_etl",
     "scratch_path", "read_all_records", "read_records", "read_table", "annotations", "selection", "stats",
