@@ -605,6 +605,82 @@ def upsert_search_documents(spark: SparkSession, root: str) -> DataFrame:
     return new.documents
 
 
+
+
+# Harvested pages, the raw zone and streaming ---------------------------------------------
+
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.sources.records import read_harvest_pages
+
+    return read_harvest_pages(spark, root)
+
+
+def parse_arxiv_feed(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.sources import payloads
+
+    return payloads.parse_arxiv_feed(_pages(spark, root))
+
+
+def parse_pubmed_articles(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.sources import payloads
+
+    return payloads.parse_pubmed_articles(_pages(spark, root))
+
+
+def parse_openalex_results(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.sources import payloads
+
+    return payloads.parse_openalex_results(_pages(spark, root))
+
+
+def reconstruct_abstracts(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.sources import payloads
+
+    return payloads.reconstruct_abstracts(_pages(spark, root))
+
+
+def write_raw_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Land the three record tables into a fresh raw zone; one row per batch file."""
+    from paperlake.sources.raw_zone import write_raw_zone as write
+
+    return write(spark, read_all_records(spark, root), scratch_path(spark, "raw-zone"))
+
+
+def read_raw_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Land the record tables, then read the zone back: lines read, kept and rejected per source."""
+    from paperlake.sources.raw_zone import read_raw_zone as read
+    from paperlake.sources.raw_zone import write_raw_zone as write
+
+    zone = scratch_path(spark, "raw-zone")
+    write(spark, read_all_records(spark, root), zone)
+    _, counts = read(spark, zone, quarantine=f"{zone}/_quarantine")
+    return counts
+
+
+def raw_zone_stats(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.sources.raw_zone import raw_zone_stats as stats_of
+    from paperlake.sources.raw_zone import write_raw_zone as write
+
+    zone = scratch_path(spark, "raw-zone")
+    write(spark, read_all_records(spark, root), zone)
+    return stats_of(spark, zone)
+
+
+def harvest_incremental_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the harvest_pages table into a fresh raw zone with its own checkpoint."""
+    from paperlake.streaming.harvest import harvest_incremental_landing as land
+
+    work = scratch_path(spark, "landing")
+    return land(spark, root, f"{work}/raw", f"{work}/state", f"{work}/checkpoint", file_glob="harvest_pages.parquet")
+
+
+def harvest_stream_monitor(spark: SparkSession, root: str) -> DataFrame:
+    from paperlake.streaming.harvest import harvest_stream_monitor as monitor
+
+    work = scratch_path(spark, "monitor")
+    return monitor(spark, root, f"{work}/out", f"{work}/checkpoint", file_glob="harvest_pages.parquet")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "StorageLevel", "etl", "graph", "rankings", "Curated", "curate", "run_etl",
     "scratch_path", "read_all_records", "read_records", "read_table", "annotations", "selection", "stats",
