@@ -142,19 +142,22 @@ def work_metrics(
     reset: float = 0.15,
     pagerank_iter: int = 20,
     propagation_iter: int = 10,
+    communities: bool = True,
 ) -> DataFrame:
-    """The metrics table: pagerank, community_id and citation_count per work."""
+    """The metrics table: pagerank, community_id and citation_count per work.
+
+    With ``communities=False`` label propagation is skipped and ``community_id``
+    is null, for consumers that only rank by pagerank and citations.
+    """
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     ranks = pagerank(works, edges, reset, pagerank_iter)
-    communities = label_propagation(works, edges, propagation_iter)
     counts = citation_counts(edges, works)
-    return (
-        works.select("work_id")
-        .join(ranks, "work_id", "left")
-        .join(communities, "work_id", "left")
-        .join(counts, "work_id", "left")
-        .select("work_id", "pagerank", "community_id", "citation_count")
-    )
+    out = works.select("work_id").join(ranks, "work_id", "left")
+    if communities:
+        out = out.join(label_propagation(works, edges, propagation_iter), "work_id", "left")
+    else:
+        out = out.withColumn("community_id", F.lit(None).cast("bigint"))
+    return out.join(counts, "work_id", "left").select("work_id", "pagerank", "community_id", "citation_count")
 
 
 def lookup_works(works: DataFrame, metrics: DataFrame, ids: DataFrame) -> DataFrame:

@@ -23,9 +23,10 @@ def corpus(spark: SparkSession, root: str) -> Curated:
     return curate(read_all_records(spark, root))
 
 
-def metrics_of(curated: Curated) -> DataFrame:
+def metrics_of(curated: Curated, communities: bool = True) -> DataFrame:
+    """The metrics table; ``communities=False`` skips label propagation for rank-only consumers."""
     edges = graph.valid_edges(curated.citations, curated.works)
-    return graph.work_metrics(curated.works, edges)
+    return graph.work_metrics(curated.works, edges, communities=communities)
 
 
 # Normalisation and entity resolution -------------------------------------------------
@@ -114,7 +115,7 @@ def work_metrics(spark: SparkSession, root: str) -> DataFrame:
 def most_influential_papers(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: records to curated works, PageRank, and the 50 most influential titled papers."""
     c = corpus(spark, root)
-    return rankings.most_influential(c.works, metrics_of(c), 50)
+    return rankings.most_influential(c.works, metrics_of(c, communities=False), 50)
 
 
 def _graph_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +130,7 @@ def lookup_works(spark: SparkSession, root: str) -> DataFrame:
 def citation_neighborhood(spark: SparkSession, root: str) -> DataFrame:
     c = corpus(spark, root)
     edges = graph.valid_edges(c.citations, c.works)
-    return graph.citation_neighborhood(c.works, metrics_of(c), edges, _graph_requests(spark, root))
+    return graph.citation_neighborhood(c.works, metrics_of(c, communities=False), edges, _graph_requests(spark, root))
 
 
 def community_subgraph(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +160,7 @@ def community_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def seed_papers(spark: SparkSession, root: str) -> DataFrame:
     c = corpus(spark, root)
-    return graph.seed_papers(c.works, metrics_of(c))
+    return graph.seed_papers(c.works, metrics_of(c, communities=False))
 
 
 # Rankings ----------------------------------------------------------------------------
@@ -171,25 +172,25 @@ def top_papers(spark: SparkSession, root: str) -> DataFrame:
 
 def top_authors(spark: SparkSession, root: str) -> DataFrame:
     c = corpus(spark, root)
-    return rankings.top_authors(c.authors, c.work_authors, metrics_of(c))
+    return rankings.top_authors(c.authors, c.work_authors, metrics_of(c, communities=False))
 
 
 def rank_citation_comparison(spark: SparkSession, root: str) -> DataFrame:
     c = corpus(spark, root)
-    return rankings.rank_citation_comparison(c.works, metrics_of(c))
+    return rankings.rank_citation_comparison(c.works, metrics_of(c, communities=False))
 
 
 def rank_citation_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.rank_citation_correlation(metrics_of(corpus(spark, root)))
+    return rankings.rank_citation_correlation(metrics_of(corpus(spark, root), communities=False))
 
 
 def hidden_gems(spark: SparkSession, root: str) -> DataFrame:
     c = corpus(spark, root)
-    return rankings.hidden_gems(c.works, metrics_of(c))
+    return rankings.hidden_gems(c.works, metrics_of(c, communities=False))
 
 
 def impact_tiers(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.impact_tiers(metrics_of(corpus(spark, root)))
+    return rankings.impact_tiers(metrics_of(corpus(spark, root), communities=False))
 
 
 def citation_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -199,11 +200,11 @@ def citation_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def cited_papers_by_source(spark: SparkSession, root: str) -> DataFrame:
     c = corpus(spark, root)
-    return rankings.cited_papers_by_source(c.works, metrics_of(c))
+    return rankings.cited_papers_by_source(c.works, metrics_of(c, communities=False))
 
 
 def approx_citation_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.approx_citation_quantiles(metrics_of(corpus(spark, root)))
+    return rankings.approx_citation_quantiles(metrics_of(corpus(spark, root), communities=False))
 
 
 
@@ -488,7 +489,7 @@ def _search_requests(spark: SparkSession, root: str) -> DataFrame:
 def _documents_of(spark: SparkSession, c: Curated) -> DataFrame:
     from paperlake.operators import search
 
-    return search.search_documents(c.works, metrics_of(c), c.work_authors, c.authors)
+    return search.search_documents(c.works, metrics_of(c, communities=False), c.work_authors, c.authors)
 
 
 def _built_index(spark: SparkSession, root: str, stem_terms: bool = True):
@@ -681,6 +682,20 @@ def harvest_stream_monitor(spark: SparkSession, root: str) -> DataFrame:
     return monitor(spark, root, f"{work}/out", f"{work}/checkpoint", file_glob="harvest_pages.parquet")
 
 
+
+
+def incremental_works_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Build state from rows landed before the cut date, merge the later rows, return merged works."""
+    from paperlake.plans.incremental import initial_state, merge, read_state, write_state
+    from paperlake.schemas import WORKS_COLUMNS
+
+    raw = read_all_records(spark, root)
+    first, second = scratch_path(spark, "state"), scratch_path(spark, "state")
+    write_state(initial_state(_landed_before(raw, DEFAULT_CUT, True)), first)
+    write_state(merge(read_state(spark, first), _landed_before(raw, DEFAULT_CUT, False)), second)
+    return read_state(spark, second).works.select(*WORKS_COLUMNS)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "StorageLevel", "etl", "graph", "rankings", "Curated", "curate", "run_etl",
     "scratch_path", "read_all_records", "read_records", "read_table", "annotations", "selection", "stats",
