@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.operators.topk import top_k_per_group
-from paperlake.session import shared_dir, shuffle_partitions
+from paperlake.session import materialize, shuffle_partitions
 
 CHECKPOINT_EVERY = 1
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def valid_edges(citations: DataFrame, works: DataFrame) -> DataFrame:
@@ -157,7 +156,9 @@ def work_metrics(
         out = out.join(label_propagation(works, edges, propagation_iter), "work_id", "left")
     else:
         out = out.withColumn("community_id", F.lit(None).cast("bigint"))
-    return out.join(counts, "work_id", "left").select("work_id", "pagerank", "community_id", "citation_count")
+    return materialize(
+        out.join(counts, "work_id", "left").select("work_id", "pagerank", "community_id", "citation_count")
+    )
 
 
 def lookup_works(works: DataFrame, metrics: DataFrame, ids: DataFrame) -> DataFrame:

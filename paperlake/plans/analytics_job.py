@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.operators import graph, rankings, stats, text, topics, trends
+from paperlake.session import materialize
 
 
 @dataclass
@@ -40,13 +40,12 @@ def topic_outputs(works: DataFrame, word_lists: DataFrame, params: TopicParams =
     """
     stop = text.word_list(word_lists, "stop")
     filler = text.word_list(word_lists, "filler")
-    tokens = text.tokenize_abstracts(works, stop).persist(StorageLevel.MEMORY_AND_DISK)
-    vocabulary = text.build_vocabulary(tokens, params.vocab_size, params.min_df, params.max_df_ratio)
-    vocabulary = vocabulary.persist(StorageLevel.MEMORY_AND_DISK)
+    tokens = materialize(text.tokenize_abstracts(works, stop))
+    vocabulary = materialize(text.build_vocabulary(tokens, params.vocab_size, params.min_df, params.max_df_ratio))
     model = topics.fit_model(tokens, vocabulary, params.k, params.max_iter, params.seed)
-    terms = topics.topic_terms(model).persist(StorageLevel.MEMORY_AND_DISK)
-    labelled = topics.label_topics(terms, filler).persist(StorageLevel.MEMORY_AND_DISK)
-    assigned = topics.assign_topics(model, tokens).persist(StorageLevel.MEMORY_AND_DISK)
+    terms = materialize(topics.topic_terms(model))
+    labelled = materialize(topics.label_topics(terms, filler))
+    assigned = materialize(topics.assign_topics(model, tokens))
     return TopicOutputs(tokens, vocabulary, model, terms, labelled, assigned)
 
 

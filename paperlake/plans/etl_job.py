@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.operators import etl
 from paperlake.schemas import SOURCES
+from paperlake.session import materialize
 
 
 @dataclass
@@ -46,12 +46,12 @@ def split_rejected(raw: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dic
 def curate(raw: dict[str, DataFrame], persist: bool = True) -> Curated:
     """Normalise, unify and deduplicate the records and derive the curated tables.
 
-    The deduplicated records feed all five tables, so they are persisted once
-    (memory, spilling to disk) instead of being recomputed per table.
+    The deduplicated records feed all five tables, so they are computed once and
+    checkpointed to the shared folder; the tables start from that copy.
     """
     deduped = etl.dedup_works(etl.unify_sources(raw))
     if persist:
-        deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
+        deduped = materialize(deduped)
     works = etl.build_works(deduped)
     return Curated(
         deduped=deduped,
@@ -110,7 +110,6 @@ def run_etl(spark: SparkSession, raw: dict[str, DataFrame], out_root: str) -> di
     write_table(counts.coalesce(1), f"{out_root}/_quarantine_counts")
     curated = curate(kept)
     write_curated(curated, out_root)
-    curated.deduped.unpersist()
     tables = read_curated(spark, out_root)
     tables["rejected"] = spark.read.parquet(f"{out_root}/_quarantine_counts")
     return tables

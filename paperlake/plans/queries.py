@@ -8,7 +8,6 @@ take and return DataFrames and can be composed differently.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -331,7 +330,9 @@ def _tokens(spark: SparkSession, root: str) -> DataFrame:
     from paperlake.operators import text
 
     stop = text.word_list(_word_lists(spark, root), "stop")
-    return text.tokenize_abstracts(corpus(spark, root).works, stop).persist(StorageLevel.MEMORY_AND_DISK)
+    from paperlake.session import materialize
+
+    return materialize(text.tokenize_abstracts(corpus(spark, root).works, stop))
 
 
 def _topic_run(spark: SparkSession, root: str):
@@ -383,28 +384,34 @@ def list_topics(spark: SparkSession, root: str) -> DataFrame:
     return topics.list_topics(t.topics, t.work_topics)
 
 
+def _largest_topic(work_topics: DataFrame) -> int:
+    """The topic with the most assigned works (ties: smallest id); 0 when nothing is assigned."""
+    top = _most_frequent(work_topics, F.col("topic_id"), 1)
+    return int(top[0]) if top else 0
+
+
 def topic_papers(spark: SparkSession, root: str) -> DataFrame:
-    """Page 1 of topic 0."""
+    """Page 1 of the largest topic."""
     from paperlake.operators import topics
 
     c, t = _topic_run(spark, root)
-    return topics.topic_papers(c.works, t.work_topics, 0)
+    return topics.topic_papers(c.works, t.work_topics, _largest_topic(t.work_topics))
 
 
 def topic_authors(spark: SparkSession, root: str) -> DataFrame:
-    """Top authors of topic 0."""
+    """Top authors of the largest topic."""
     from paperlake.operators import topics
 
     c, t = _topic_run(spark, root)
-    return topics.topic_authors(c.authors, c.work_authors, t.work_topics, 0)
+    return topics.topic_authors(c.authors, c.work_authors, t.work_topics, _largest_topic(t.work_topics))
 
 
 def topic_year_histogram(spark: SparkSession, root: str) -> DataFrame:
-    """Year histogram of topic 0."""
+    """Year histogram of the largest topic."""
     from paperlake.operators import topics
 
     c, t = _topic_run(spark, root)
-    return topics.topic_year_histogram(c.works, t.work_topics, 0)
+    return topics.topic_year_histogram(c.works, t.work_topics, _largest_topic(t.work_topics))
 
 
 def topic_details(spark: SparkSession, root: str) -> DataFrame:
@@ -535,7 +542,11 @@ def _all_hits(spark: SparkSession, root: str):
 
     built, stop = _built_index(spark, root)
     reqs = _search_requests(spark, root)
-    hits = search.search_ranked(built.index, reqs, stop).unionByName(search.search_fuzzy(built.index, reqs, stop))
+    from paperlake.session import materialize
+
+    hits = materialize(
+        search.search_ranked(built.index, reqs, stop).unionByName(search.search_fuzzy(built.index, reqs, stop))
+    )
     return built, hits, reqs
 
 
@@ -697,6 +708,6 @@ def incremental_works_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "StorageLevel", "etl", "graph", "rankings", "Curated", "curate", "run_etl",
+    "DataFrame", "SparkSession", "F", "etl", "graph", "rankings", "Curated", "curate", "run_etl",
     "scratch_path", "read_all_records", "read_records", "read_table", "annotations", "selection", "stats",
 }]
