@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from paperlake.operators.topk import top_k_per_group
 from paperlake.session import materialize, shuffle_partitions
 
-CHECKPOINT_EVERY = 1
+# Rounds between checkpoints.  PageRank reads its previous ranks once per round, so two
+# rounds per checkpoint keep the plan short; label propagation reads its labels twice per
+# round (votes and fallback), so it checkpoints every round to keep the plan from doubling.
+PAGERANK_CHECKPOINT_EVERY = 2
+PROPAGATION_CHECKPOINT_EVERY = 1
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def pagerank(works: DataFrame, edges: DataFrame, reset: float = 0.15, max_iter:
         ranks = vertices.join(contrib, "work_id", "left").select(
             "work_id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("r")
         )
-        if (i + 1) % CHECKPOINT_EVERY == 0 or i + 1 == max_iter:
+        if (i + 1) % PAGERANK_CHECKPOINT_EVERY == 0 or i + 1 == max_iter:
             ranks = _checkpoint(ranks)
     totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("s")).first()
     weighted.unpersist()
@@ -128,7 +132,7 @@ def label_propagation(works: DataFrame, edges: DataFrame, max_iter: int = 10) ->
         labels = labels.join(best, "work_id", "left").select(
             "work_id", F.coalesce("new_label", "label").alias("label")
         )
-        if (i + 1) % CHECKPOINT_EVERY == 0 or i + 1 == max_iter:
+        if (i + 1) % PROPAGATION_CHECKPOINT_EVERY == 0 or i + 1 == max_iter:
             labels = _checkpoint(labels)
     votes_from.unpersist()
     vertices.unpersist()

@@ -101,7 +101,7 @@ def label_topics(terms: DataFrame, filler_words: list[str], min_length: int = 4,
     )
     chosen = F.when(F.size(kept) > 0, kept).otherwise(F.slice("all", 1, fallback))
     top = F.transform(chosen, lambda t: F.struct(t["term"].alias("term"), t["weight"].alias("weight")))
-    first = F.element_at("top_terms", 1)["term"]
+    first = F.try_element_at("top_terms", F.lit(1))["term"]
     label = F.when(
         F.size("top_terms") > 0,
         F.concat(F.upper(F.substring(first, 1, 1)), F.lower(F.substring(first, 2, 1 << 30))),
