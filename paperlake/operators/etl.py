@@ -121,12 +121,22 @@ def unify_sources(raw: dict[str, DataFrame]) -> DataFrame:
     return unify_works(*[NORMALIZERS[s](df) for s, df in raw.items()])
 
 
+# Columns compared, in order, when rows of one source id landed at the same instant differ.
+TIEBREAK_COLUMNS = ["title", "abstract", "doi", "primary_field", "venue_name", "pub_date", "year", "fields"]
+
+
+def row_tiebreak():
+    """Final tie-breakers between different rows of one source id landed at the same instant."""
+    return [F.col(c).asc_nulls_last() for c in TIEBREAK_COLUMNS]
+
+
 def dedup_works(unified: DataFrame) -> DataFrame:
     """One whole record per work.
 
     The key is the normalised DOI of the source id's latest row that has one, else
     the source id, so all landings of a source id fall under one key.  Per key the
-    OpenAlex row wins, then the latest landing, then the smallest source id.
+    OpenAlex row wins, then the latest landing, then the smallest source id, then
+    (for re-landings at the same instant) the smallest values of ``TIEBREAK_COLUMNS``.
     Two windows, hence two shuffles: by ``source_id`` and by the key.  Neither key
     is hot: a DOI or a source id names one paper.
     """
@@ -144,6 +154,7 @@ def dedup_works(unified: DataFrame) -> DataFrame:
         (F.col("source") == "openalex").desc_nulls_last(),
         F.col("_ingested_at").desc_nulls_last(),
         F.col("source_id").asc(),
+        *row_tiebreak(),
     )
     return keyed.withColumn("_rn", F.row_number().over(order)).where("_rn = 1").drop("_rn", "_key")
 

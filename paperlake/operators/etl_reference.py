@@ -71,7 +71,9 @@ sid_key AS (
 ranked AS (
   SELECT k.*, row_number() OVER (
            PARTITION BY coalesce('doi:' || s.dkey, 'id:' || k.source_id)
-           ORDER BY (k.source = 'openalex') DESC, k._ingested_at DESC NULLS LAST, k.source_id) AS rn
+           ORDER BY (k.source = 'openalex') DESC, k._ingested_at DESC NULLS LAST, k.source_id,
+                    k.title NULLS LAST, k.abstract NULLS LAST, k.doi NULLS LAST, k.primary_field NULLS LAST,
+                    k.venue_name NULLS LAST, k.pub_date NULLS LAST, k.year NULLS LAST, k.fields NULLS LAST) AS rn
   FROM keyed k LEFT JOIN sid_key s ON s.source_id = k.source_id
 ),
 deduped AS (SELECT * EXCLUDE (dkey, rn) FROM ranked WHERE rn = 1),

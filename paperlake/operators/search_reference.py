@@ -1,10 +1,12 @@
 """Reference SQL (DuckDB dialect) for unstemmed BM25 search and the substring fallback.
 
-``SEARCH_DOCUMENTS_CTE`` must be preceded by a ``WITH`` clause that defines a
-``documents`` relation (work_id, title, abstract, primary_field) and a ``stop``
-relation (``words``: the stop-word list).
+``BM25_UNSTEMMED_SQL`` reads a ``documents`` relation (work_id, title, abstract,
+primary_field), ``search_requests`` and a one-row ``stop`` relation whose
+``words`` column is the stop-word list.
 """
 
+from paperlake.operators.etl_reference import CURATED_CTES
+
 BM25_UNSTEMMED_SQL = """
 WITH docs AS (SELECT * FROM documents),
 fields AS (
@@ -42,3 +44,27 @@ SELECT request_id, work_id,
        max(fscore * CASE field WHEN 'title' THEN 3 WHEN 'primary_field' THEN 2 ELSE 1 END) AS score
 FROM scored GROUP BY ALL
 """
+
+SEARCH_SUBSTRING_SQL = CURATED_CTES + """,
+reqs AS (
+  SELECT DISTINCT ON (request_id) * FROM search_requests
+  WHERE q IS NOT NULL AND q <> '' AND page >= 1 AND page_size BETWEEN 1 AND 100
+),
+hits AS (
+  SELECT r.request_id, r.page, r.page_size, w.work_id, w.title, w.year, w.source
+  FROM reqs r JOIN works w
+    ON contains(lower(coalesce(w.title, '')), lower(r.q)) OR contains(lower(coalesce(w.abstract, '')), lower(r.q))
+  WHERE (r.year_from IS NULL OR w.year >= r.year_from) AND (r.year_to IS NULL OR w.year <= r.year_to)
+    AND (r.source IS NULL OR lower(w.source) = lower(r.source))
+),
+paged AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY work_id) AS position,
+         count(*) OVER (PARTITION BY request_id) AS total_hits
+  FROM hits
+)
+SELECT request_id, position::BIGINT AS position, work_id, title, year, source, 1.0::DOUBLE AS score,
+       total_hits::BIGINT AS total_hits
+FROM paged WHERE position > (page - 1) * page_size AND position <= page * page_size
+"""
+
+REFERENCE_SQL = {"search_substring": SEARCH_SUBSTRING_SQL}

@@ -57,7 +57,7 @@ def source_rows(unified: DataFrame) -> DataFrame:
     """One row per source id: its latest record, plus the DOI key of its latest row that has one."""
     k = doi_key("doi")
     by_sid = Window.partitionBy("source_id")
-    latest = Window.partitionBy("source_id").orderBy(F.col("_ingested_at").desc_nulls_last())
+    latest = Window.partitionBy("source_id").orderBy(F.col("_ingested_at").desc_nulls_last(), *etl.row_tiebreak())
     keyed = unified.withColumns({
         "dkey": F.max_by(k, F.when(k.isNotNull(), F.struct("_ingested_at", k))).over(by_sid),
         "dkey_at": F.max(F.when(k.isNotNull(), F.col("_ingested_at"))).over(by_sid),
@@ -114,7 +114,7 @@ def merge(state: State, new_raw: dict[str, DataFrame]) -> State:
     old = state.source_rows
     touched = new_rows.select("source_id").distinct()
     both = old.join(touched, "source_id", "left_semi").unionByName(new_rows)
-    latest = Window.partitionBy("source_id").orderBy(F.col("_ingested_at").desc_nulls_last())
+    latest = Window.partitionBy("source_id").orderBy(F.col("_ingested_at").desc_nulls_last(), *etl.row_tiebreak())
     by_sid = Window.partitionBy("source_id")
     merged = both.withColumns({
         "dkey": F.max_by("dkey", F.when(F.col("dkey").isNotNull(), F.struct("dkey_at", "dkey"))).over(by_sid),
