@@ -260,7 +260,8 @@ def citation_neighborhood(
     ranked = visited.join(info.select("work_id", "pagerank"), "work_id", "left").join(
         req.select("request_id", "max_nodes"), "request_id"
     )
-    ranked = ranked.withColumn("found_count", F.count(F.lit(1)).over(Window.partitionBy("request_id")))
+    found = visited.groupBy("request_id").agg(F.count(F.lit(1)).alias("found_count"))
+    ranked = ranked.join(found, "request_id")
     kept = top_k_per_group(
         ranked,
         ["request_id"],
@@ -323,20 +324,18 @@ def community_subgraph(
     outs = sub.groupBy(F.col("citing_work_id").alias("work_id")).agg(
         F.array_sort(F.collect_list("cited_work_id")).alias("out_edges")
     )
-    everything = Window.partitionBy()
-    # Both sets are bounded by max_nodes (and max_nodes squared), so an unpartitioned
-    # window over them is one small task.
-    edge_count = sub.select(F.count(F.lit(1)).over(everything).alias("edge_count")).limit(1)
+    # The kept set holds at most max_nodes (500) rows and its edges at most max_nodes squared,
+    # so counting them here and numbering within one window stay small.
+    edge_count = sub.count()
     return (
         kept.join(works.select("work_id", "title", "year"), "work_id", "left")
         .join(outs, "work_id", "left")
-        .withColumn("node_count", F.count(F.lit(1)).over(everything))
-        .join(F.broadcast(edge_count), how="left")
+        .withColumn("node_count", F.count(F.lit(1)).over(Window.partitionBy()))
         .select(
             "work_id", "title", "year", "pagerank",
             F.coalesce("out_edges", F.array().cast("array<string>")).alias("out_edges"),
             F.col("node_count").cast("bigint"),
-            F.coalesce("edge_count", F.lit(0)).cast("bigint").alias("edge_count"),
+            F.lit(edge_count).cast("bigint").alias("edge_count"),
         )
     )
 
