@@ -217,11 +217,12 @@ def ingest_summary(raw: dict[str, DataFrame]) -> DataFrame:
     return per_source.unionByName(total.select(F.lit(None).cast("string").alias("source"), "*"))
 
 
-def approx_corpus_overview(raw: dict[str, DataFrame], rsd: float = 0.005) -> DataFrame:
+def approx_corpus_overview(raw: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Per source: exact rows, approximate distinct ids, authors and DOI keys (HyperLogLog++).
 
-    ``rsd`` 0.005 keeps two standard errors within 1%, inside a 2% bound; the
-    sketches merge map-side, so no distinct values are shuffled.
+    ``rsd`` 0.01 gives 2^14 registers, a standard error of about 0.8%, so the
+    estimate is within 2% with well over 95% probability; the sketches merge
+    map-side, so no distinct values are shuffled.
     """
     landed = _landed(raw).where(F.col("native_id").isNotNull())
     authors = landed.select("source", F.explode("names").alias("name")).where(F.col("name").isNotNull())
