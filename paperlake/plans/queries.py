@@ -126,10 +126,17 @@ def lookup_works(spark: SparkSession, root: str) -> DataFrame:
     return graph.lookup_works(c.works, metrics_of(c), graph.graph_request_ids(_graph_requests(spark, root)))
 
 
+def _quarantine(spark: SparkSession, rejected: DataFrame, name: str) -> None:
+    """Write rejected input rows to a fresh folder below the shared folder."""
+    rejected.write.mode("overwrite").parquet(scratch_path(spark, f"quarantine-{name}"))
+
+
 def citation_neighborhood(spark: SparkSession, root: str) -> DataFrame:
     c = corpus(spark, root)
     edges = graph.valid_edges(c.citations, c.works)
-    return graph.citation_neighborhood(c.works, metrics_of(c, communities=False), edges, _graph_requests(spark, root))
+    requests = _graph_requests(spark, root)
+    _quarantine(spark, graph.neighborhood_requests(requests)[1], "neighborhood")
+    return graph.citation_neighborhood(c.works, metrics_of(c, communities=False), edges, requests)
 
 
 def community_subgraph(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +152,9 @@ def community_subgraph(spark: SparkSession, root: str) -> DataFrame:
 
 def citation_path(spark: SparkSession, root: str) -> DataFrame:
     c = corpus(spark, root)
-    return graph.citation_path(c.works, graph.valid_edges(c.citations, c.works), _graph_requests(spark, root))
+    requests = _graph_requests(spark, root)
+    _quarantine(spark, graph.path_requests(requests)[1], "path")
+    return graph.citation_path(c.works, graph.valid_edges(c.citations, c.works), requests)
 
 
 def graph_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -554,6 +563,7 @@ def search_page(spark: SparkSession, root: str) -> DataFrame:
     from paperlake.operators import search
 
     built, hits, reqs = _all_hits(spark, root)
+    _quarantine(spark, search.valid_paging(search.search_requests_table(reqs, None))[1], "search-paging")
     return search.search_page(hits, built.documents, reqs)
 
 
