@@ -54,3 +54,27 @@ def read_word_lists(spark: SparkSession, root: str) -> DataFrame:
 
 def read_harvest_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "harvest_pages", HARVEST_PAGE)
+
+
+# Curated tables and marts a build may have written below one folder.
+CURATED_TABLES = ["works", "authors", "work_authors", "venues", "citations", "topics", "work_topics", "metrics"]
+MART_TABLES = [
+    "topic_trends", "emerging_topics", "top_papers", "top_authors", "yearly_stats", "field_stats", "overall_stats",
+]
+
+
+def load_tables(spark: SparkSession, *roots: str) -> list[str]:
+    """Expose every curated or mart table found under ``roots`` as a temporary SQL view.
+
+    Missing tables are skipped; returns the names of the registered views, so
+    SQL over them (``spark.sql("SELECT ... FROM works")``) runs on Spark.
+    """
+    registered = []
+    for name in CURATED_TABLES + MART_TABLES:
+        for root in roots:
+            path = os.path.join(root, name)
+            if _exists(spark, path):
+                spark.read.parquet(path).createOrReplaceTempView(name)
+                registered.append(name)
+                break
+    return registered

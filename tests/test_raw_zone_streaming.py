@@ -73,3 +73,16 @@ def test_monitor_matches_batch_aggregate(spark, data_dir, tmp_path):
         .select("source", F.col("w.start"), F.col("w.end"), "pages", "failed", "bytes", "r")
     )
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_load_tables_registers_written_tables(spark, data_dir, tmp_path):
+    from paperlake.plans.etl_job import run_etl
+    from paperlake.sources.records import load_tables
+
+    out = str(tmp_path / "curated")
+    run_etl(spark, read_all_records(spark, os.path.join(data_dir, "sf0.001")), out)
+    names = load_tables(spark, out, str(tmp_path / "no-marts"))
+    assert set(names) == {"works", "authors", "work_authors", "venues", "citations"}
+    assert spark.sql("SELECT count(*) AS n FROM works").first().n > 0
+    rejected = spark.read.parquet(f"{out}/_quarantine_counts").collect()
+    assert {r.source for r in rejected} == {"arxiv", "pubmed", "openalex"}
