@@ -11,6 +11,8 @@ executor only recomputes from the last checkpoint.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,28 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
+@contextmanager
+def fixed_partitioning(spark):
+    """Run an iterative loop with adaptive execution off, restoring the caller's setting after.
+
+    The loop's inputs are hash-partitioned once and checkpointed.  With adaptive
+    execution on, Spark does not trust that partitioning and reshuffles the edge
+    list every round; with it off, each round shuffles only the per-vertex
+    partial sums.  Skew needs no adaptive help here: those sums are combined
+    map-side, and the joins are co-partitioned.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def valid_edges(citations: DataFrame, works: DataFrame) -> DataFrame:
     """Distinct edges whose two ends are both works (two semi-joins)."""
     ids = works.select("work_id")
@@ -62,34 +86,33 @@ def pagerank(works: DataFrame, edges: DataFrame, reset: float = 0.15, max_iter:
     """
     spark = works.sparkSession
     parts = shuffle_partitions(spark)
-    vertices = works.select("work_id").distinct().repartition(parts, "work_id")
-    vertices = vertices.persist(StorageLevel.MEMORY_AND_DISK)
-    outdeg = edges.groupBy("citing_work_id").agg(F.count(F.lit(1)).alias("outdeg"))
-    weighted = (
-        edges.join(outdeg, "citing_work_id")
-        .select(
-            F.col("citing_work_id").alias("src"),
-            F.col("cited_work_id").alias("dst"),
-            (F.lit(1.0) / F.col("outdeg")).alias("w"),
-        )
-        .repartition(parts, "src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    ranks = vertices.withColumn("r", F.lit(1.0))
-    for i in range(max_iter):
-        contrib = (
-            weighted.join(ranks.withColumnRenamed("work_id", "src"), "src")
-            .groupBy(F.col("dst").alias("work_id"))
-            .agg(F.sum(F.col("r") * F.col("w")).alias("s"))
-        )
-        ranks = vertices.join(contrib, "work_id", "left").select(
-            "work_id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("r")
+    with fixed_partitioning(spark):
+        # Hash-partitioned once and checkpointed, so every round joins on these keys
+        # without reshuffling the edge list (see ``fixed_partitioning``).
+        vertices = _checkpoint(works.select("work_id").distinct().repartition(parts, "work_id"))
+        outdeg = edges.groupBy("citing_work_id").agg(F.count(F.lit(1)).alias("outdeg"))
+        weighted = _checkpoint(
+            edges.join(outdeg, "citing_work_id")
+            .select(
+                F.col("citing_work_id").alias("src"),
+                F.col("cited_work_id").alias("dst"),
+                (F.lit(1.0) / F.col("outdeg")).alias("w"),
+            )
+            .repartition(parts, "src")
         )
-        if (i + 1) % PAGERANK_CHECKPOINT_EVERY == 0 or i + 1 == max_iter:
-            ranks = _checkpoint(ranks)
-    totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("s")).first()
-    weighted.unpersist()
-    vertices.unpersist()
+        ranks = vertices.withColumn("r", F.lit(1.0))
+        for i in range(max_iter):
+            contrib = (
+                weighted.join(ranks.withColumnRenamed("work_id", "src"), "src")
+                .groupBy(F.col("dst").alias("work_id"))
+                .agg(F.sum(F.col("r") * F.col("w")).alias("s"))
+            )
+            ranks = vertices.join(contrib, "work_id", "left").select(
+                "work_id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("r")
+            )
+            if (i + 1) % PAGERANK_CHECKPOINT_EVERY == 0 or i + 1 == max_iter:
+                ranks = _checkpoint(ranks)
+        totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("s")).first()
     factor = (totals["n"] / totals["s"]) if totals["n"] and totals["s"] else 1.0
     return ranks.select("work_id", (F.col("r") * F.lit(factor)).alias("pagerank"))
 
@@ -110,32 +133,29 @@ def label_propagation(works: DataFrame, edges: DataFrame, max_iter: int = 10) ->
     """
     spark = works.sparkSession
     parts = shuffle_partitions(spark)
-    vertices = works.select("work_id").distinct().repartition(parts, "work_id")
-    vertices = vertices.persist(StorageLevel.MEMORY_AND_DISK)
-    e = edges.select(F.col("citing_work_id").alias("a"), F.col("cited_work_id").alias("b"))
-    votes_from = (
-        e.select(F.col("a").alias("dst"), F.col("b").alias("src"))
-        .unionAll(e.select(F.col("b").alias("dst"), F.col("a").alias("src")))
-        .repartition(parts, "src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    labels = vertices.withColumn("label", initial_label())
-    for i in range(max_iter):
-        counts = (
-            votes_from.join(labels.withColumnRenamed("work_id", "src"), "src")
-            .groupBy("dst", "label")
-            .agg(F.count(F.lit(1)).alias("votes"))
+    with fixed_partitioning(spark):
+        vertices = _checkpoint(works.select("work_id").distinct().repartition(parts, "work_id"))
+        e = edges.select(F.col("citing_work_id").alias("a"), F.col("cited_work_id").alias("b"))
+        votes_from = _checkpoint(
+            e.select(F.col("a").alias("dst"), F.col("b").alias("src"))
+            .unionAll(e.select(F.col("b").alias("dst"), F.col("a").alias("src")))
+            .repartition(parts, "src")
         )
-        best = counts.groupBy(F.col("dst").alias("work_id")).agg(
-            F.max_by("label", F.struct(F.col("votes"), -F.col("label"))).alias("new_label")
-        )
-        labels = labels.join(best, "work_id", "left").select(
-            "work_id", F.coalesce("new_label", "label").alias("label")
-        )
-        if (i + 1) % PROPAGATION_CHECKPOINT_EVERY == 0 or i + 1 == max_iter:
-            labels = _checkpoint(labels)
-    votes_from.unpersist()
-    vertices.unpersist()
+        labels = vertices.withColumn("label", initial_label())
+        for i in range(max_iter):
+            counts = (
+                votes_from.join(labels.withColumnRenamed("work_id", "src"), "src")
+                .groupBy("dst", "label")
+                .agg(F.count(F.lit(1)).alias("votes"))
+            )
+            best = counts.groupBy(F.col("dst").alias("work_id")).agg(
+                F.max_by("label", F.struct(F.col("votes"), -F.col("label"))).alias("new_label")
+            )
+            labels = labels.join(best, "work_id", "left").select(
+                "work_id", F.coalesce("new_label", "label").alias("label")
+            )
+            if (i + 1) % PROPAGATION_CHECKPOINT_EVERY == 0 or i + 1 == max_iter:
+                labels = _checkpoint(labels)
     return labels.select("work_id", F.col("label").alias("community_id"))
 
 
