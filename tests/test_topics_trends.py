@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from paperlake.operators import text, topics, trends
 
