@@ -38,7 +38,16 @@ def _best_landings(landings: DataFrame) -> DataFrame:
     return landings.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
-def _land_batch(spark: SparkSession, pages: DataFrame, epoch_id: int, raw_root: str, state_root: str) -> None:
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this landing run wrote itself (never a path it was given)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+def _land_batch(
+    spark: SparkSession, pages: DataFrame, epoch_id: int, raw_root: str, state_root: str, written: dict
+) -> None:
     pages = pages.persist()
     rejected = payloads.rejected_pages(pages)
     rejected.write.mode("overwrite").parquet(f"{state_root}/quarantine/epoch={epoch_id}")
@@ -55,9 +64,18 @@ def _land_batch(spark: SparkSession, pages: DataFrame, epoch_id: int, raw_root:
         F.col("batch_id").alias("_batch_id"),
         F.to_date("fetched_at").alias("ingest_date"),
     )
+    # One row per landing page of this trigger: which batch folders this run now owns.
+    landed = stamp.select("_source", "_batch_id", "ingest_date").distinct().collect()
     for source, (parse, _) in PARSERS.items():
         records = parse(winners).join(stamp.where(F.col("_source") == source), "page_id").drop("page_id")
         write_source(records, raw_root, source)
+    for row in landed:
+        key = (row["_source"], row["_batch_id"])
+        folder = f"{raw_root}/{row['_source']}/ingest_date={row['ingest_date']}/batch={row['_batch_id']}"
+        earlier = written.get(key)
+        if earlier is not None and earlier != folder:
+            _remove_own(spark, earlier)
+        written[key] = folder
     pages.unpersist()
 
 
@@ -95,11 +113,15 @@ def harvest_incremental_landing(
     Failed and malformed pages are quarantined.  A (source, batch) lands from
     its earliest successful page (then smallest page id); a later trigger that
     brings an earlier page for a landed batch rewrites that batch's file, so the
-    landed set does not depend on how the stream was split into triggers.
+    landed set does not depend on how the stream was split into triggers.  If
+    the earlier page falls on another date, the folder this run wrote for the
+    batch is removed; folders from earlier runs are left alone and hidden from
+    the returned rows by the landing state.
     """
     stream = page_stream(spark, pages_folder, file_glob, files_per_trigger)
+    written: dict = {}
     query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: _land_batch(spark, df, epoch, raw_root, state_root))
+        stream.writeStream.foreachBatch(lambda df, epoch: _land_batch(spark, df, epoch, raw_root, state_root, written))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

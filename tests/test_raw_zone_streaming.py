@@ -57,6 +57,13 @@ def test_landing_is_the_same_in_one_or_many_triggers(spark, data_dir, tmp_path):
     assert spark_rows(again) == single
     keys = again.groupBy("source", "batch_id").agg(F.countDistinct("page_id").alias("n")).collect()
     assert all(r.n == 1 for r in keys)
+    from paperlake.sources.raw_zone import read_source
+
+    for source in ("arxiv", "pubmed", "openalex"):
+        folders = read_source(spark, str(tmp_path / "b/raw"), source).groupBy("batch").agg(
+            F.countDistinct("ingest_date").alias("dates")
+        )
+        assert folders.where("dates > 1").count() == 0
 
 
 def test_monitor_matches_batch_aggregate(spark, data_dir, tmp_path):
