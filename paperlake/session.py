@@ -7,6 +7,8 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+_STORED: list[str] = []
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
@@ -38,6 +40,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and continue from the written table.
+
+    Unlike a checkpoint of rows, later plans read only the columns they need.  Jobs that own
+    their session can remove the tables with ``remove_stored`` once their results are written.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    _STORED.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_stored(spark: SparkSession) -> None:
+    """Delete the tables that ``stored`` wrote in this run; frames built on them can't be read afterwards."""
+    jvm = spark.sparkContext._jvm
+    while _STORED:
+        path = jvm.org.apache.hadoop.fs.Path(_STORED.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, write it to the shared checkpoint folder and continue from there.
 
