@@ -28,6 +28,8 @@ from paperlake.session import stored
 BITS = 16
 CHUNKS, WIDTH = 8, 5
 BLOCK_SHINGLES = 2_000_000
+#: Members of candidate clusters (two numbers each) that every executor may hold; beyond it, texts are shuffled to them.
+BROADCAST_ROWS = 2_000_000
 
 _SKETCH = "doc_id long, n_shingles long, shingle_set binary, keys array<long>"
 
@@ -160,7 +162,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block_shi
             F.xxhash64("cluster", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("task"),
         )
     )
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(dealt, "doc_id")
+    dealt = stored(dealt)
+    few = dealt.count() <= BROADCAST_ROWS
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(dealt) if few else dealt, "doc_id")
     links = (
         texts.select("task", "doc_id", "text").repartition("task").sortWithinPartitions("task")
         .mapInArrow(_confirm(size, percent), "a long, b long")

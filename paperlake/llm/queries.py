@@ -2,15 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paperlake.llm.contamination import contaminated
+from paperlake.llm.exact_duplicates import exact_duplicates
+from paperlake.llm.mixing import mix_sources, ranked_sources
 from paperlake.llm.near_duplicates import near_duplicates
+from paperlake.llm.toxicity import toxic_spans
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """A fifth of the documents, by a checksum of the id, from which no label is learnt."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def curriculum(docs: DataFrame) -> DataFrame:
+    """Schedules of mean weight 1, 2, 3, repeating over the sources by name.
+
+    Light sources fade out over the run, heavy ones gain.
+    """
+    weight = F.col("rank") % 3 + 1.0
+    change = (weight - 2) / 2
+    return ranked_sources(docs).select("source", (weight - change).alias("from_weight"), (weight + change).alias("to_weight"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes, and when; at most three uses each."""
+    docs = table(spark, folder, "documents")
+    return mix_sources(docs, curriculum(docs), most_repeats=3)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents by their sets of 4-word shingles, linked from 80% similarity."""
     return near_duplicates(table(spark, folder, "documents"), size=4, percent=80)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores and toxic words of all documents, learnt from four fifths of the labelled ones."""
+    scored = toxic_spans(table(spark, folder, "documents"), table(spark, folder, "labels"), trainable=~held_out())
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of identical documents and the one of each that stays."""
+    return exact_duplicates(table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold at least 80% of a benchmark item's 5-word shingles."""
+    return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -64,10 +64,13 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES):
         first = end
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and for each text the index of its first word (n + 1 values)."""
+def word_spans(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and for each text the index of its first word (n + 1 values).
+
+    ``between`` says of each byte value whether it stands between words.
+    """
     inside = np.zeros(len(raw) + 2, dtype=np.int8)
-    inside[1:-1] = ~_IS_SPACE[raw]
+    inside[1:-1] = ~between[raw]
     step = np.diff(inside)
     starts, ends = np.flatnonzero(step == 1), np.flatnonzero(step == -1)
     cuts = offsets[1:-1]
