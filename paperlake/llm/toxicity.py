@@ -104,45 +104,52 @@ def _fit_field(features: np.ndarray, tags: np.ndarray, size: int) -> tuple[np.nd
     return theta[:size], float(theta[size]), theta[size + 1:].reshape(2, 2)
 
 
-def train(texts: list[str], toxic: list[int]) -> ToxicTagger | None:
-    """A tagger from labelled documents; None if either label is missing."""
-    labels = np.array(toxic, dtype=bool)
-    if not labels.any() or labels.all():
-        return None
+def _parts(texts: list[str]):
+    """For slices of the texts: each word's document and the hashes of its beginnings."""
     raw, offsets = text_bytes(pa.array(texts, pa.large_string()))
-    begins, docs = [], []
     for a, b in slices(offsets):
         part, own = raw[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
         starts, ends, words = word_spans(part, own, _BETWEEN)
-        begins.append(word_beginnings(part, starts, ends))
-        docs.append(np.repeat(np.arange(a, b), np.diff(words)))
-    begins, docs = np.concatenate(begins), np.concatenate(docs)
+        yield np.repeat(np.arange(a, b), np.diff(words)), word_beginnings(part, starts, ends)
+
 
-    values, at = np.unique(begins[labels[docs]], return_inverse=True)
+def train(texts: list[str], toxic: list[int]) -> ToxicTagger | None:
+    """A tagger from labelled documents; None if either label is missing or nothing tells them apart."""
+    labels = np.array(toxic, dtype=bool)
+    if not labels.any() or labels.all():
+        return None
+    values = np.unique(np.concatenate([np.unique(begins) for _, begins in _parts([t for t, bad in zip(texts, labels, strict=True) if bad])]))
     values = values[values > 0]
-    in_doc = _lookup(values, begins)
-    seen = np.unique(np.where(in_doc >= 0, docs[:, None] * len(values) + in_doc, -1))
-    seen = seen[seen >= 0]
-    which, owner = seen % max(len(values), 1), labels[seen // max(len(values), 1)]
-    bad, good = (np.bincount(which[owner == side], minlength=len(values)) for side in (True, False))
+    bad, good = np.zeros(len(values)), np.zeros(len(values))
+    for docs, begins in _parts(texts):
+        at = _lookup(values, begins)
+        seen = np.unique((docs[:, None] * len(values) + at)[at >= 0])
+        is_bad = labels[seen // max(len(values), 1)]
+        for side, counts in ((is_bad, bad), (~is_bad, good)):
+            counts += np.bincount(seen[side] % max(len(values), 1), minlength=len(values))
     share = bad / labels.sum()
     lift = share / ((good + 0.5) / (~labels).sum())
-    enough = bad >= 3
-    tagging = np.append(enough & (share >= TAG_SHARE) & (lift >= min(TAG_LIFT, (~labels).sum() / 2)), False)
-    useful = np.flatnonzero(enough & (lift >= EVIDENCE_LIFT) & (share >= TAG_SHARE))
-    if not len(useful):
+    common = (bad >= 3) & (share >= TAG_SHARE)
+    useful = common & (lift >= EVIDENCE_LIFT)
+    if not useful.any():
         return None
-
-    tags = (tagging[in_doc].any(axis=1) & labels[docs]).astype(np.int64)
     evidence = values[useful]
-    features = _lookup(evidence, begins)
-    first = np.searchsorted(docs, np.arange(len(texts)))
-    middle = first.copy()
-    tagged = np.flatnonzero(tags | (~labels[docs] & (features >= 0).any(axis=1)))
-    middle[docs[tagged][::-1]] = tagged[::-1]
-    start = np.clip(middle - WINDOW // 2, 0, max(len(docs) - WINDOW, 0))
-    rows = np.minimum(start[:, None] + np.arange(WINDOW), len(docs) - 1)
-    weights, bias, transitions = _fit_field(features[rows], tags[rows], len(evidence))
+    tagging = np.append(lift[useful] >= min(TAG_LIFT, (~labels).sum() / 2), False)
+
+    features, tags = [], []
+    for docs, begins in _parts(texts):
+        at = _lookup(evidence, begins)
+        toxic_word = tagging[at].any(axis=1) & labels[docs]
+        shown = np.flatnonzero(toxic_word | (~labels[docs] & (at >= 0).any(axis=1)))
+        own = np.unique(docs)
+        middle = np.searchsorted(docs, own)
+        middle[np.searchsorted(own, docs[shown][::-1])] = shown[::-1]
+        rows = middle[:, None] + np.arange(WINDOW) - WINDOW // 2
+        inside = (rows >= 0) & (rows < len(docs))
+        rows = np.where(inside, rows, 0)
+        features.append(np.where(inside[:, :, None], at[rows], -1))
+        tags.append(toxic_word[rows] & inside)
+    weights, bias, transitions = _fit_field(np.concatenate(features), np.concatenate(tags).astype(np.int64), len(evidence))
     return ToxicTagger(evidence, weights, bias, transitions)
 
 
@@ -216,7 +223,7 @@ def _score(tagger: ToxicTagger | None):
     return run
 
 
-def toxic_spans(docs: DataFrame, labels: DataFrame, trainable: Column, per_label: int = 3000, max_chars: int = 20_000) -> DataFrame:
+def toxic_spans(docs: DataFrame, labels: DataFrame, trainable: Column, per_label: int = 2000, max_chars: int = 20_000) -> DataFrame:
     """Toxicity of every text: ``doc_id``, ``score`` from 0 to 1, and ``spans`` of toxic words in code points.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``toxic`` (0, 1 or null).
