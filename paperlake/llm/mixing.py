@@ -47,8 +47,13 @@ def source_targets(sizes: DataFrame, schedules: DataFrame, most_repeats: float)
     return levels.select("source", "source_size", target.alias("target"), "from_weight", "to_weight")
 
 
-def mix_sources(docs: DataFrame, schedules: DataFrame, most_repeats: float = 3, carry: bool = False) -> DataFrame:
-    """When and how often each document is used: one row per document, sorted by first position.
+def mix_sources(docs: DataFrame, schedules: DataFrame, most_repeats: float = 3) -> DataFrame:
+    """The documents of a mix, sorted by the position of their first use; the columns are those of ``place_documents``."""
+    return place_documents(docs, schedules, most_repeats).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
+
+
+def place_documents(docs: DataFrame, schedules: DataFrame, most_repeats: float = 3, carry: bool = False) -> DataFrame:
+    """When and how often each document is used: one row per document, in no order.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; ``schedules`` has one row per source with its
     weight at the start and at the end of training (``source``, ``from_weight``, ``to_weight``).
@@ -97,5 +102,4 @@ def mix_sources(docs: DataFrame, schedules: DataFrame, most_repeats: float = 3,
     return (
         used.withColumn("positions", F.when(F.col("_uses") > 0, positions).otherwise(F.array().cast("array<double>")))
         .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("_uses")).alias("taken"), "positions", *(["document"] if carry else []))
-        .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
     )

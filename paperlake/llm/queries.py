@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from paperlake.llm.contamination import contaminated
 from paperlake.llm.exact_duplicates import exact_duplicates
+from paperlake.llm.licenses import scan_licenses
 from paperlake.llm.mixing import mix_sources, ranked_sources
 from paperlake.llm.near_duplicates import near_duplicates
+from paperlake.llm.page_text import main_text
 from paperlake.llm.toxicity import toxic_spans
+from paperlake.llm.url_filters import judge_urls
+from paperlake.llm.warc import read_archives, write_archives
+from paperlake.session import scratch_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +61,48 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold at least 80% of a benchmark item's 5-word shingles."""
     return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+#: Notices that name a licence, as authors put them at the foot of a text.
+LICENSE_NOTICES = {
+    "MIT": "Released under the MIT License.",
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
+    "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, v. 2.0.",
+}
+
+#: Host, path and verdict of the URL rules.
+URL_RULES = [
+    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"),
+]
+
+
+def constant_rows(spark: SparkSession, names: list[str], rows: list[tuple[str, ...]]) -> DataFrame:
+    """A few fixed rows as a part of the plan."""
+    values = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(names, row, strict=True))) for row in rows))
+    return spark.range(1).select(F.inline(values))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return scan_licenses(table(spark, folder, "documents"), constant_rows(spark, ["license", "text"], list(LICENSE_NOTICES.items())))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL rules allow or block each page."""
+    return judge_urls(table(spark, folder, "pages"), constant_rows(spark, ["host", "path", "verdict"], URL_RULES))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all pages."""
+    return main_text(table(spark, folder, "pages"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back, without their payloads."""
+    archive = scratch_path(spark, "warc")
+    files = write_archives(table(spark, folder, "pages"), archive)
+    return read_archives(spark, archive, files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

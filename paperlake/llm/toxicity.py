@@ -236,11 +236,14 @@ def toxic_spans(docs: DataFrame, labels: DataFrame, trainable: Column, per_label
     says so. Repeated rows are each scored; a null doc_id is scored too. An empty table gives no rows.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
-    learn = docs.where(trainable & (F.length("text") <= max_chars)).select(F.col("doc_id").cast("long"), "text").join(known, "doc_id")
-    rows = [
+    short = docs.where(trainable & (F.length("text") <= max_chars)).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    ids = short.select("doc_id").join(known, "doc_id").distinct()
+    first = [
         row
         for toxic in (0, 1)
-        for row in learn.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(per_label).collect()
+        for row in ids.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label).collect()
     ]
-    tagger = train([r.text for r in rows], [r.toxic for r in rows])
+    toxic = {r.doc_id: r.toxic for r in first}
+    rows = sorted(short.where(F.col("doc_id").isin(list(toxic))).collect(), key=lambda r: (r.doc_id, r.text))
+    tagger = train([r.text for r in rows], [toxic[r.doc_id] for r in rows])
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_score(tagger), _SCORES)

@@ -1,6 +1,6 @@
 import pytest
 
-from paperlake.llm.mixing import mix_sources, source_targets
+from paperlake.llm.mixing import mix_sources, place_documents, source_targets
 
 
 def filled(sizes, weights, most):
@@ -32,7 +32,8 @@ def test_documents_follow_their_schedules(spark):
     rows = [(i, "fade" if i % 3 else "grow", words(i % 7 + 1), "clash") for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, target string")
     schedules = spark.createDataFrame([("fade", 2.0, 0.0), ("grow", 0.0, 2.0)], "source string, from_weight double, to_weight double")
-    out = mix_sources(docs, schedules, carry=True).collect()
+    placed = {r.doc_id: r for r in place_documents(docs, schedules, carry=True).collect()}
+    out = [placed[r.doc_id] for r in mix_sources(docs, schedules).collect()]
     assert [r.doc_id for r in out] == [r.doc_id for r in mix_sources(docs.repartition(7), schedules).collect()]
     assert len(out) == 900 and {r.document.target for r in out} == {"clash"}
     size = {i: len(t.split()) for i, _, t, _ in rows}
