@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paperlake.llm.contamination import contaminated
 from paperlake.llm.exact_duplicates import exact_duplicates
-from paperlake.llm.mixing import mix_sources
+from paperlake.llm.mixing import place_documents
 from paperlake.llm.near_duplicates import near_duplicates
 from paperlake.llm.queries import curriculum, held_out, table
 from paperlake.llm.toxicity import toxic_spans
@@ -50,7 +50,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in training order, each as often as its source's weight asks for."""
-    uses = mix_sources(docs, curriculum(docs), carry=True).select("document", F.posexplode("positions").alias("use", "position"))
+    uses = place_documents(docs, curriculum(docs), carry=True).select("document", F.posexplode("positions").alias("use", "position"))
     return uses.select("document.*", "use", "position").orderBy("position", "doc_id")
 
 
