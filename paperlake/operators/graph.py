@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.operators.topk import top_k_per_group
-from paperlake.session import materialize, shuffle_partitions
+from paperlake.session import checkpoint_rows, shuffle_partitions, stored
 
 # Rounds between checkpoints.  PageRank reads its previous ranks once per round, so two
 # rounds per checkpoint keep the plan short; label propagation reads its labels twice per
@@ -27,10 +27,6 @@ PAGERANK_CHECKPOINT_EVERY = 2
 PROPAGATION_CHECKPOINT_EVERY = 1
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return materialize(df)
-
-
 @contextmanager
 def fixed_partitioning(spark):
     """Run an iterative loop with adaptive execution off, restoring the caller's setting after.
@@ -86,12 +82,13 @@ def pagerank(works: DataFrame, edges: DataFrame, reset: float = 0.15, max_iter:
     """
     spark = works.sparkSession
     parts = shuffle_partitions(spark)
+    edges = stored(edges)  # resolved with adaptive execution, which splits much-cited works
     with fixed_partitioning(spark):
         # Hash-partitioned once and checkpointed, so every round joins on these keys
         # without reshuffling the edge list (see ``fixed_partitioning``).
-        vertices = _checkpoint(works.select("work_id").distinct().repartition(parts, "work_id"))
+        vertices = checkpoint_rows(works.select("work_id").distinct().repartition(parts, "work_id"))
         outdeg = edges.groupBy("citing_work_id").agg(F.count(F.lit(1)).alias("outdeg"))
-        weighted = _checkpoint(
+        weighted = checkpoint_rows(
             edges.join(outdeg, "citing_work_id")
             .select(
                 F.col("citing_work_id").alias("src"),
@@ -111,7 +108,7 @@ def pagerank(works: DataFrame, edges: DataFrame, reset: float = 0.15, max_iter:
                 "work_id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("r")
             )
             if (i + 1) % PAGERANK_CHECKPOINT_EVERY == 0 or i + 1 == max_iter:
-                ranks = _checkpoint(ranks)
+                ranks = checkpoint_rows(ranks)
         totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("s")).first()
     factor = (totals["n"] / totals["s"]) if totals["n"] and totals["s"] else 1.0
     return ranks.select("work_id", (F.col("r") * F.lit(factor)).alias("pagerank"))
@@ -133,10 +130,11 @@ def label_propagation(works: DataFrame, edges: DataFrame, max_iter: int = 10) ->
     """
     spark = works.sparkSession
     parts = shuffle_partitions(spark)
+    edges = stored(edges)  # resolved with adaptive execution, which splits much-cited works
     with fixed_partitioning(spark):
-        vertices = _checkpoint(works.select("work_id").distinct().repartition(parts, "work_id"))
+        vertices = checkpoint_rows(works.select("work_id").distinct().repartition(parts, "work_id"))
         e = edges.select(F.col("citing_work_id").alias("a"), F.col("cited_work_id").alias("b"))
-        votes_from = _checkpoint(
+        votes_from = checkpoint_rows(
             e.select(F.col("a").alias("dst"), F.col("b").alias("src"))
             .unionAll(e.select(F.col("b").alias("dst"), F.col("a").alias("src")))
             .repartition(parts, "src")
@@ -155,7 +153,7 @@ def label_propagation(works: DataFrame, edges: DataFrame, max_iter: int = 10) ->
                 "work_id", F.coalesce("new_label", "label").alias("label")
             )
             if (i + 1) % PROPAGATION_CHECKPOINT_EVERY == 0 or i + 1 == max_iter:
-                labels = _checkpoint(labels)
+                labels = checkpoint_rows(labels)
     return labels.select("work_id", F.col("label").alias("community_id"))
 
 
@@ -172,7 +170,7 @@ def work_metrics(
     With ``communities=False`` label propagation is skipped and ``community_id``
     is null, for consumers that only rank by pagerank and citations.
     """
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    edges = stored(edges)
     ranks = pagerank(works, edges, reset, pagerank_iter)
     counts = citation_counts(edges, works)
     out = works.select("work_id").join(ranks, "work_id", "left")
@@ -180,7 +178,7 @@ def work_metrics(
         out = out.join(label_propagation(works, edges, propagation_iter), "work_id", "left")
     else:
         out = out.withColumn("community_id", F.lit(None).cast("bigint"))
-    return materialize(
+    return stored(
         out.join(counts, "work_id", "left").select("work_id", "pagerank", "community_id", "citation_count")
     )
 
@@ -271,11 +269,11 @@ def citation_neighborhood(
         step = step.join(
             visited.select("request_id", F.col("work_id").alias("to")), ["request_id", "to"], "left_anti"
         )
-        step = _checkpoint(step)
+        step = checkpoint_rows(step)
         found = step.select("request_id", F.col("to").alias("work_id")).distinct().withColumn("hop", F.lit(h + 1))
         edges_h = step.select("request_id", "e_citing", "e_cited").distinct()
         traversed = edges_h if traversed is None else traversed.unionAll(edges_h)
-        visited = _checkpoint(visited.unionAll(found))
+        visited = checkpoint_rows(visited.unionAll(found))
         frontier = found
     ranked = visited.join(info.select("work_id", "pagerank"), "work_id", "left").join(
         req.select("request_id", "max_nodes"), "request_id"
@@ -396,7 +394,7 @@ def citation_path(works: DataFrame, edges: DataFrame, requests: DataFrame, max_d
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     visited = known.select("request_id", F.col("source").alias("node"), F.array("source").alias("path"))
-    visited = _checkpoint(visited)
+    visited = checkpoint_rows(visited)
     frontier = visited.join(known.select("request_id", "target"), "request_id").where(
         F.col("node") != F.col("target")
     ).select("request_id", "node", "path")
@@ -410,8 +408,8 @@ def citation_path(works: DataFrame, edges: DataFrame, requests: DataFrame, max_d
             .groupBy("request_id", "node")
             .agg(F.min("path").alias("path"))
         )
-        nxt = _checkpoint(nxt)
-        visited = _checkpoint(visited.unionAll(nxt))
+        nxt = checkpoint_rows(nxt)
+        visited = checkpoint_rows(visited.unionAll(nxt))
         frontier = (
             nxt.join(known.select("request_id", "target", "max_depth"), "request_id")
             .where((F.col("node") != F.col("target")) & (F.col("max_depth") > F.lit(depth)))

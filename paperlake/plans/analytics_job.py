@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.operators import graph, rankings, stats, text, topics, trends
-from paperlake.session import materialize
+from paperlake.session import stored
 
 
 @dataclass
@@ -40,12 +40,12 @@ def topic_outputs(works: DataFrame, word_lists: DataFrame, params: TopicParams =
     """
     stop = text.word_list(word_lists, "stop")
     filler = text.word_list(word_lists, "filler")
-    tokens = materialize(text.tokenize_abstracts(works, stop))
-    vocabulary = materialize(text.build_vocabulary(tokens, params.vocab_size, params.min_df, params.max_df_ratio))
+    tokens = stored(text.tokenize_abstracts(works, stop))
+    vocabulary = stored(text.build_vocabulary(tokens, params.vocab_size, params.min_df, params.max_df_ratio))
     model = topics.fit_model(tokens, vocabulary, params.k, params.max_iter, params.seed)
-    terms = materialize(topics.topic_terms(model))
-    labelled = materialize(topics.label_topics(terms, filler))
-    assigned = materialize(topics.assign_topics(model, tokens))
+    terms = stored(topics.topic_terms(model))
+    labelled = stored(topics.label_topics(terms, filler))
+    assigned = stored(topics.assign_topics(model, tokens))
     return TopicOutputs(tokens, vocabulary, model, terms, labelled, assigned)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paperlake.operators import etl
 from paperlake.schemas import SOURCES
-from paperlake.session import materialize
+from paperlake.session import stored
 
 
 @dataclass
@@ -51,7 +51,7 @@ def curate(raw: dict[str, DataFrame], persist: bool = True) -> Curated:
     """
     deduped = etl.dedup_works(etl.unify_sources(raw))
     if persist:
-        deduped = materialize(deduped)
+        deduped = stored(deduped)
     works = etl.build_works(deduped)
     return Curated(
         deduped=deduped,

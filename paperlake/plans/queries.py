@@ -339,9 +339,9 @@ def _tokens(spark: SparkSession, root: str) -> DataFrame:
     from paperlake.operators import text
 
     stop = text.word_list(_word_lists(spark, root), "stop")
-    from paperlake.session import materialize
+    from paperlake.session import stored
 
-    return materialize(text.tokenize_abstracts(corpus(spark, root).works, stop))
+    return stored(text.tokenize_abstracts(corpus(spark, root).works, stop))
 
 
 def _topic_run(spark: SparkSession, root: str):
@@ -551,9 +551,9 @@ def _all_hits(spark: SparkSession, root: str):
 
     built, stop = _built_index(spark, root)
     reqs = _search_requests(spark, root)
-    from paperlake.session import materialize
+    from paperlake.session import stored
 
-    hits = materialize(
+    hits = stored(
         search.search_ranked(built.index, reqs, stop).unionByName(search.search_fuzzy(built.index, reqs, stop))
     )
     return built, hits, reqs

@@ -48,7 +48,7 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, "table")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     _STORED.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -61,13 +61,11 @@ def remove_stored(spark: SparkSession) -> None:
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, write it to the shared checkpoint folder and continue from there.
+def checkpoint_rows(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder, keeping its partitioning.
 
-    This cuts the lineage: later plans start from the written copy, so they stay
-    small, and a lost executor recomputes from the checkpoint, not from the raw
-    input.  The frame is persisted while the checkpoint is written so it is not
-    computed twice.
+    For the rounds of iterative jobs, whose joins rely on that partitioning; ``stored`` suits all
+    else.  The frame is persisted while the checkpoint is written so it is not computed twice.
     """
     shared_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)

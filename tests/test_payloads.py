@@ -94,3 +94,27 @@ def test_truncated_and_failed_pages_are_rejected(spark):
     rejected = {r.page_id: r.reason for r in payloads.rejected_pages(pages).collect()}
     assert rejected == {1: "malformed", 2: "http_status"}
     assert payloads.parse_arxiv_feed(pages).count() == 0
+
+
+def test_any_inline_tag_keeps_its_text_and_escaped_text_stays(spark):
+    """Made-up pages with tags that no list names, and with escaped markup."""
+    atom = ATOM.replace("<sub>2</sub>", "<tt class='x'>a</tt> &lt;b&gt; &amp;").replace("Sum", "x &#60;i&#62; <q>y <m:v>z</m:v></q>")
+    article = PUBMED.replace('<AbstractText Label="AIM">a<', '<AbstractText NlmCategory="N" Label="AIM &amp;amp; USE">first <tt>co<i>d</i>e</tt> last &lt;p<').replace("<i>p53</i>", "<ext-link a='1'>p53</ext-link>")
+    r = payloads.parse_arxiv_feed(_pages(spark, [(1, "arxiv", "b", 200, atom)])).first()
+    assert (r.title, r.abstract) == ("Title a <b> & here", "x <i> y z")
+    r = payloads.parse_pubmed_articles(_pages(spark, [(1, "pubmed", "b", 200, article.replace("&amp;amp;", "&amp;"))])).first()
+    assert (r.title, r.abstract) == ("Role of p53 in cells", "AIM & USE: first code last <p b")
+
+
+def test_mistyped_fields_cost_only_themselves(spark):
+    results = [
+        {"id": "https://openalex.org/W1", "title": "T", "cited_by_count": "12", "publication_year": "soon", "authorships": "nobody", "abstract_inverted_index": {"a": ["0"], "b": [1]}},
+        {"id": "https://openalex.org/W2", "title": 7, "open_access": {"is_oa": "true"}, "referenced_works": {"x": 1}, "concepts": [{"id": "C", "level": "x"}]},
+        {"title": "no id"},
+    ]
+    pages = _pages(spark, [(1, "openalex", "b", 200, json.dumps({"results": results})), (2, "openalex", "b", 200, ""), (3, "arxiv", "b", 500, None), (4, "pubmed", "b", 200, PUBMED)])
+    one, two, _ = sorted(payloads.parse_openalex_results(pages).collect(), key=lambda r: r.openalex_id or "Z")
+    assert (one.title, one.cited_by_count, one.publication_year, one.authors, one.abstract) == ("T", 12, None, None, "a b")
+    assert (two.title, two.is_oa, two.referenced_works, two.concepts[0].id, two.concepts[0].level) == ("7", True, None, "C", None)
+    report = {r.source: tuple(r)[1:] for r in payloads.parse_report(pages).collect()}
+    assert report == {"arxiv": (1, 1, 0, 0, 0, 0), "openalex": (2, 0, 1, 3, 2, 1), "pubmed": (1, 0, 0, 2, 1, 1)}
