@@ -217,10 +217,10 @@ def ingest_summary(raw: dict[str, DataFrame]) -> DataFrame:
     return per_source.unionByName(total.select(F.lit(None).cast("string").alias("source"), "*"))
 
 
-def approx_corpus_overview(raw: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+def approx_corpus_overview(raw: dict[str, DataFrame], rsd: float = 0.005) -> DataFrame:
     """Per source: exact rows, approximate distinct ids, authors and DOI keys (HyperLogLog++).
 
-    ``rsd`` 0.01 gives 2^14 registers, a standard error of about 0.8%, so the
+    ``rsd`` 0.005 gives 2^16 registers, a standard error of about 0.4%, so the
     estimate is within 2% with well over 95% probability; the sketches merge
     map-side, so no distinct values are shuffled.
     """

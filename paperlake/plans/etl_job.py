@@ -74,10 +74,10 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
 def write_curated(curated: Curated, out_root: str) -> None:
     """Write the five tables; works partitioned by year.
 
-    Works are clustered by year before the write so each task writes few year
-    folders, which keeps the file count near one per year and task group.
+    Works are clustered by year before the write, so each task writes few year
+    folders; a large year is split over several tasks.
     """
-    write_table(curated.works.repartition("year"), f"{out_root}/works", partition_by="year")
+    write_table(curated.works.hint("rebalance", F.col("year")), f"{out_root}/works", partition_by="year")
     write_table(curated.authors, f"{out_root}/authors")
     write_table(curated.work_authors, f"{out_root}/work_authors")
     write_table(curated.venues, f"{out_root}/venues")

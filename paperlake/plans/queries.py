@@ -494,6 +494,16 @@ def analytics_run(spark: SparkSession, root: str) -> DataFrame:
     return run_analytics(spark, curated, _word_lists(spark, root), scratch_path(spark, "analytics"))
 
 
+def load_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Build the curated tables and the marts that need no topics, open all as SQL views, and list them with their rows."""
+    from paperlake.plans.analytics_job import AnalyticsSwitches, run_analytics
+    from paperlake.sources import records
+
+    curated, marts = scratch_path(spark, "curated"), scratch_path(spark, "analytics")
+    run_analytics(spark, run_etl(spark, read_all_records(spark, root), curated), _word_lists(spark, root), marts, AnalyticsSwitches(topics=False))
+    return records.list_tables(spark, records.load_tables(spark, curated, marts))
+
+
 
 
 # Search ------------------------------------------------------------------------------------
@@ -655,6 +665,15 @@ def parse_openalex_results(spark: SparkSession, root: str) -> DataFrame:
     return payloads.parse_openalex_results(_pages(spark, root))
 
 
+def parse_report(spark: SparkSession, root: str) -> DataFrame:
+    """What became of the harvested pages, per source; malformed pages are listed below the shared folder."""
+    from paperlake.sources import payloads
+
+    pages = _pages(spark, root)
+    payloads.rejected_pages(pages).where("reason = 'malformed'").select("page_id", "source").write.parquet(scratch_path(spark, "malformed"))
+    return payloads.parse_report(pages)
+
+
 def reconstruct_abstracts(spark: SparkSession, root: str) -> DataFrame:
     from paperlake.sources import payloads
 

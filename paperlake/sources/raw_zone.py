@@ -85,7 +85,7 @@ def read_source(spark: SparkSession, root: str, source: str, ingest_date: str |
     )
     base = f"{root}/{source}"
     if not path_exists(spark, base):
-        return spark.createDataFrame([], out_schema)
+        return spark.createDataFrame([], out_schema).withColumn("_file", F.lit(None).cast("string"))
     reader = (
         spark.read.schema(out_schema)
         .option("mode", "PERMISSIVE")
@@ -95,7 +95,7 @@ def read_source(spark: SparkSession, root: str, source: str, ingest_date: str |
     )
     path = f"{base}/ingest_date={ingest_date}" if ingest_date else base
     if ingest_date and not path_exists(spark, path):
-        return spark.createDataFrame([], out_schema)
+        return spark.createDataFrame([], out_schema).withColumn("_file", F.lit(None).cast("string"))
     return reader.json(path).withColumn("_file", F.input_file_name())
 
 
@@ -112,7 +112,9 @@ def read_raw_zone(
         lines = read_source(spark, root, source, ingest_date).cache()
         bad = F.col("_corrupt").isNotNull() | F.col(id_col).isNull()
         if quarantine:
-            lines.where(bad).select(F.lit(source).alias("source"), "_file", "_corrupt").write.mode("append").parquet(
+            # A line that parses but has no id is kept as the JSON of what was read.
+            line = F.coalesce("_corrupt", F.to_json(F.struct(*[f.name for f in schema.fields])))
+            lines.where(bad).select(F.lit(source).alias("source"), "_file", line.alias("_corrupt")).write.mode("append").parquet(
                 quarantine
             )
         kept[source] = lines.where(~bad).select(*[f.name for f in schema.fields])

@@ -8,8 +8,10 @@ changing the plan, and a missing table reads as empty.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paperlake.schemas import HARVEST_PAGE, SOURCES
@@ -78,3 +80,14 @@ def load_tables(spark: SparkSession, *roots: str) -> list[str]:
                 registered.append(name)
                 break
     return registered
+
+
+def list_tables(spark: SparkSession, registered: list[str]) -> DataFrame:
+    """One row per known table: its view's name, whether it was registered, and its rows (null if not)."""
+    rows = [
+        spark.table(name).agg(F.lit(name).alias("view_name"), F.lit(True).alias("available"), F.count("*").cast("bigint").alias("row_count"))
+        if name in registered
+        else spark.range(1).select(F.lit(name).alias("view_name"), F.lit(False).alias("available"), F.lit(None).cast("bigint").alias("row_count"))
+        for name in CURATED_TABLES + MART_TABLES
+    ]
+    return reduce(DataFrame.unionAll, rows)

@@ -10,7 +10,7 @@ its own output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paperlake.schemas import HARVEST_PAGE
@@ -24,6 +24,11 @@ PARSERS = {
 }
 
 
+def utc(instant: str) -> Column:
+    """The wall-clock time in UTC, whatever the session's time zone."""
+    return F.to_utc_timestamp(instant, F.current_timezone())
+
+
 def page_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_trigger: int | None = None):
     """The harvested pages under ``folder`` as a streaming DataFrame (fixed schema)."""
     reader = spark.readStream.schema(HARVEST_PAGE).option("pathGlobFilter", file_glob)
@@ -59,10 +64,10 @@ def _land_batch(
     winners = good.join(best.select("source", "batch_id", "page_id"), ["source", "batch_id", "page_id"], "left_semi")
     stamp = winners.select(
         "page_id",
-        F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("_ingested_at"),
+        F.date_format(utc("fetched_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("_ingested_at"),
         F.col("source").alias("_source"),
         F.col("batch_id").alias("_batch_id"),
-        F.to_date("fetched_at").alias("ingest_date"),
+        F.to_date(utc("fetched_at")).alias("ingest_date"),
     )
     # One row per landing page of this trigger: which batch folders this run now owns.
     landed = stamp.select("_source", "_batch_id", "ingest_date").distinct().collect()
@@ -82,7 +87,7 @@ def _land_batch(
 def landed_records(spark: SparkSession, raw_root: str, state_root: str) -> DataFrame:
     """One row per landed record: source, batch, landing page, native id, ingest date."""
     best = _best_landings(spark.read.parquet(f"{state_root}/landings")).select(
-        "source", "batch_id", "page_id", F.to_date("fetched_at").alias("ingest_date")
+        "source", "batch_id", "page_id", F.to_date(utc("fetched_at")).alias("ingest_date")
     )
     parts = []
     for source, (_, id_col) in PARSERS.items():
