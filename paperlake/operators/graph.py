@@ -25,6 +25,8 @@ from paperlake.session import checkpoint_rows, shuffle_partitions, stored
 # round (votes and fallback), so it checkpoints every round to keep the plan from doubling.
 PAGERANK_CHECKPOINT_EVERY = 2
 PROPAGATION_CHECKPOINT_EVERY = 1
+# Votes that one copy of a work's label hands out; a much-cited work's label is copied to several tasks.
+VOTES_PER_COPY = 10_000
 
 
 @contextmanager
@@ -119,30 +121,33 @@ def initial_label(work_id: str = "work_id"):
     return F.conv(F.substring(work_id, 1, 15), 16, 10).cast("bigint")
 
 
-def label_propagation(works: DataFrame, edges: DataFrame, max_iter: int = 10) -> DataFrame:
+def label_propagation(works: DataFrame, edges: DataFrame, max_iter: int = 10, votes_per_copy: int = VOTES_PER_COPY) -> DataFrame:
     """Synchronous label propagation; ties go to the smallest label.
 
     Every edge gives each end one vote carrying the other end's label (a mutual
     citation votes twice, a self-citation gives two votes for the own label).
     Votes are counted per (vertex, label) with map-side partial aggregation, so a
     much-cited hub receives one row per distinct neighbouring label per map task
-    rather than one per edge.
+    rather than one per edge. The hub's own votes are dealt over copies of its label,
+    one for every ``votes_per_copy`` of its edges, so no task sends them all.
     """
     spark = works.sparkSession
     parts = shuffle_partitions(spark)
-    edges = stored(edges)  # resolved with adaptive execution, which splits much-cited works
+    e = stored(edges).select(F.col("citing_work_id").alias("a"), F.col("cited_work_id").alias("b"))
+    votes = e.select(F.col("a").alias("dst"), F.col("b").alias("src")).unionAll(e.select(F.col("b").alias("dst"), F.col("a").alias("src")))
+    copies = stored(votes.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / votes_per_copy).cast("int").alias("copies")))
+    # Joined with adaptive execution, which splits much-cited works.
+    dealt = stored(votes.join(copies, "src").select("dst", "src", F.pmod(F.xxhash64("dst"), F.col("copies")).cast("int").alias("copy")))
     with fixed_partitioning(spark):
-        vertices = checkpoint_rows(works.select("work_id").distinct().repartition(parts, "work_id"))
-        e = edges.select(F.col("citing_work_id").alias("a"), F.col("cited_work_id").alias("b"))
-        votes_from = checkpoint_rows(
-            e.select(F.col("a").alias("dst"), F.col("b").alias("src"))
-            .unionAll(e.select(F.col("b").alias("dst"), F.col("a").alias("src")))
-            .repartition(parts, "src")
-        )
-        labels = vertices.withColumn("label", initial_label())
+        vertices = works.select("work_id").distinct().join(copies.withColumnRenamed("src", "work_id"), "work_id", "left")
+        labels = checkpoint_rows(vertices.repartition(parts, "work_id")).withColumn("label", initial_label())
+        votes_from = checkpoint_rows(dealt.repartition(parts, "src", "copy"))
         for i in range(max_iter):
+            senders = labels.where("copies is not null").select(
+                F.col("work_id").alias("src"), "label", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+            )
             counts = (
-                votes_from.join(labels.withColumnRenamed("work_id", "src"), "src")
+                votes_from.join(senders, ["src", "copy"])
                 .groupBy("dst", "label")
                 .agg(F.count(F.lit(1)).alias("votes"))
             )
@@ -150,7 +155,7 @@ def label_propagation(works: DataFrame, edges: DataFrame, max_iter: int = 10) ->
                 F.max_by("label", F.struct(F.col("votes"), -F.col("label"))).alias("new_label")
             )
             labels = labels.join(best, "work_id", "left").select(
-                "work_id", F.coalesce("new_label", "label").alias("label")
+                "work_id", "copies", F.coalesce("new_label", "label").alias("label")
             )
             if (i + 1) % PROPAGATION_CHECKPOINT_EVERY == 0 or i + 1 == max_iter:
                 labels = checkpoint_rows(labels)
@@ -236,7 +241,8 @@ def citation_neighborhood(
     edges into a work (its citers), ``cited`` edges out of it, ``both`` either.
     Kept nodes: the centre, then by hop, pagerank descending, work id; the
     traversed edges (hop h to a newly found hop h+1 work) are filtered to kept
-    ends last.
+    ends last.  A request that has found more than ``max_nodes`` works stops, since
+    works of later hops would not be kept.
     """
     accepted, _ = neighborhood_requests(requests)
     info = works.select("work_id", "year").join(metrics.select("work_id", "pagerank"), "work_id", "left")
@@ -274,7 +280,11 @@ def citation_neighborhood(
         edges_h = step.select("request_id", "e_citing", "e_cited").distinct()
         traversed = edges_h if traversed is None else traversed.unionAll(edges_h)
         visited = checkpoint_rows(visited.unionAll(found))
-        frontier = found
+        going = (
+            visited.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
+            .join(req.select("request_id", "max_nodes"), "request_id").where("n <= max_nodes")
+        )
+        frontier = found.join(going, "request_id", "left_semi")
     ranked = visited.join(info.select("work_id", "pagerank"), "work_id", "left").join(
         req.select("request_id", "max_nodes"), "request_id"
     )
@@ -318,18 +328,25 @@ def citation_neighborhood(
 
 
 def community_subgraph(
-    works: DataFrame, metrics: DataFrame, edges: DataFrame, community_id: int, max_nodes: int = 100
+    works: DataFrame, metrics: DataFrame, edges: DataFrame, community_id: int, max_nodes: int = 100,
+    sample_method: str = "pagerank", seed: int = 0,
 ) -> DataFrame:
-    """A community's top ``max_nodes`` works by pagerank and the edges among them.
+    """``max_nodes`` works of a community and the edges among them.
+
+    ``sample_method`` ``pagerank`` keeps the top works; ``random`` keeps any, the same ones for the
+    same ``seed``, in the order of a hash.
 
     The kept set is at most ``max_nodes`` (500) rows, a proven bound, so it is
     broadcast into the two edge semi-joins.
     """
     if not 10 <= max_nodes <= 500:
         raise ValueError("max_nodes must be within 10..500")
+    orders = {"pagerank": F.col("pagerank").desc_nulls_last(), "random": F.xxhash64("work_id", F.lit(seed)).asc()}
+    if sample_method not in orders:
+        raise ValueError(f"sample_method must be one of {sorted(orders)}")
     members = metrics.where(F.col("community_id") == F.lit(community_id))
     kept = (
-        members.orderBy(F.col("pagerank").desc_nulls_last(), F.col("work_id").asc())
+        members.orderBy(orders[sample_method], F.col("work_id").asc())
         .limit(max_nodes)
         .select("work_id", "pagerank")
     )
@@ -370,63 +387,62 @@ def path_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return r.where(ok), r.where(~ok)
 
 
+def _next_layer(layers: list[DataFrame], neighbours: DataFrame, forward: bool) -> DataFrame:
+    """The works one step beyond the last layer, each with its smallest path from (or to) the search's start.
+
+    A neighbour of the last layer lies in that layer, the one before, or beyond, so no longer
+    history is needed.
+    """
+    path = F.concat("path", F.array("next")) if forward else F.concat(F.array("next"), "path")
+    steps = layers[-1].join(neighbours, "node").select("request_id", F.col("next").alias("node"), path.alias("path"))
+    for seen in layers:
+        steps = steps.join(seen.select("request_id", "node"), ["request_id", "node"], "left_anti")
+    return steps.groupBy("request_id", "node").agg(F.min("path").alias("path"))
+
+
 def citation_path(works: DataFrame, edges: DataFrame, requests: DataFrame, max_depth: int = 10) -> DataFrame:
     """Shortest undirected path per request; the lexicographically smallest among the shortest.
 
-    Breadth-first search for all requests at once.  Each reached work keeps the
-    smallest path that reaches it at its depth; since every prefix of a shortest
-    path is a shortest path, the minimum extends layer by layer.  A request stops
-    expanding when its target is reached or its depth limit is hit; the loop
-    stops when no frontier is left.
+    Breadth-first search for all requests at once, by turns from the source and from the
+    target, so each side explores half the distance.  Each reached work keeps the smallest
+    path that joins it to its side's start; where the sides first meet, the smallest whole
+    path is the answer.  A request stops when its sides meet, when one side has nothing left
+    to reach, or at its depth limit.
     """
     accepted, _ = path_requests(requests)
     ids = works.select("work_id")
-    known = (
+    known = stored(
         accepted.join(ids.withColumnRenamed("work_id", "source"), "source", "left_semi")
         .join(ids.withColumnRenamed("work_id", "target"), "target", "left_semi")
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     e = edges.select("citing_work_id", "cited_work_id")
-    und = (
+    neighbours = stored(
         e.select(F.col("citing_work_id").alias("node"), F.col("cited_work_id").alias("next"))
         .unionAll(e.select(F.col("cited_work_id").alias("node"), F.col("citing_work_id").alias("next")))
-        .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .where("node <> next").distinct()
     )
-    visited = known.select("request_id", F.col("source").alias("node"), F.array("source").alias("path"))
-    visited = checkpoint_rows(visited)
-    frontier = visited.join(known.select("request_id", "target"), "request_id").where(
-        F.col("node") != F.col("target")
-    ).select("request_id", "node", "path")
+    apart = known.where("source <> target")
+    sides = [[apart.select("request_id", F.col(end).alias("node"), F.array(end).alias("path"))] for end in ("source", "target")]
+    hits = known.where("source = target").select("request_id", F.array("source").alias("path"))
+    beyond_first = lambda path: F.slice(path, 2, F.size(path))
     for depth in range(1, max_depth + 1):
-        if frontier.isEmpty():
-            break
-        nxt = (
-            frontier.join(und, "node")
-            .select("request_id", F.col("next").alias("node"), F.concat("path", F.array("next")).alias("path"))
-            .join(visited.select("request_id", "node"), ["request_id", "node"], "left_anti")
-            .groupBy("request_id", "node")
-            .agg(F.min("path").alias("path"))
+        forward = depth % 2 == 1
+        layers, facing = sides if forward else sides[::-1]
+        reached = stored(_next_layer(layers, neighbours, forward))
+        whole = F.concat("path", beyond_first("_facing")) if forward else F.concat("_facing", beyond_first("path"))
+        met = stored(
+            reached.join(facing[-1].select("request_id", "node", F.col("path").alias("_facing")), ["request_id", "node"])
+            .groupBy("request_id").agg(F.min(whole).alias("path"))
         )
-        nxt = checkpoint_rows(nxt)
-        visited = checkpoint_rows(visited.unionAll(nxt))
-        frontier = (
-            nxt.join(known.select("request_id", "target", "max_depth"), "request_id")
-            .where((F.col("node") != F.col("target")) & (F.col("max_depth") > F.lit(depth)))
-            .join(
-                nxt.join(known.select("request_id", "target"), "request_id")
-                .where(F.col("node") == F.col("target"))
-                .select("request_id"),
-                "request_id",
-                "left_anti",
-            )
-            .select("request_id", "node", "path")
+        hits = hits.unionAll(met)
+        going = (
+            apart.where(F.col("max_depth") > depth).select("request_id")
+            .join(reached, "request_id", "left_semi").join(met, "request_id", "left_anti")
         )
-    hits = (
-        visited.join(known.select("request_id", F.col("target").alias("node"), "max_depth"), ["request_id", "node"])
-        .where(F.size("path") - 1 <= F.col("max_depth"))
-        .select("request_id", "path")
-    )
+        if going.isEmpty():
+            break
+        layers, facing = ([layer.join(going, "request_id", "left_semi") for layer in side] for side in ([layers[-1], reached], facing))
+        sides = [layers, facing] if forward else [facing, layers]
     steps = hits.select(
         "request_id",
         (F.size("path") - 1).cast("int").alias("length"),

@@ -129,3 +129,79 @@ def test_neighborhood_directions_and_cap(spark):
     assert by[2]["1"].out_edges == ["3"]
     assert set(by[3]) == {"1", "2", "3"} and by[3]["1"].out_edges == ["2", "3"]
     assert 4 not in by and 5 not in by
+
+
+def test_neighborhood_stops_once_it_has_found_enough(spark):
+    # A hub with 12 neighbours, each with a neighbour of its own: ten works are kept, all within one hop.
+    edges = [("hub", f"a{i:02}") for i in range(12)] + [(f"a{i:02}", f"b{i:02}") for i in range(12)]
+    works, edges = _graph(spark, ["hub", *(f"{c}{i:02}" for c in "ab" for i in range(12))], edges)
+    metrics = works.withColumn("pagerank", F.lit(1.0))
+    reqs = _requests(spark, [
+        (1, "neighborhood", "hub", None, 3, 10, "both", None, None, None), (2, "neighborhood", "hub", None, 3, 13, "both", None, None, None),
+        (3, "neighborhood", "hub", None, 2, 25, "both", None, None, None),
+    ])
+    by = {}
+    for r in graph.citation_neighborhood(works.withColumn("year", F.lit(2020)), metrics, edges, reqs).collect():
+        by.setdefault(r.request_id, []).append(r)
+    assert sorted(r.work_id for r in by[1]) == [*(f"a{i:02}" for i in range(9)), "hub"]
+    assert all(r.truncated and r.edge_count == 9 for r in by[1])
+    assert len(by[2]) == 13 and all(r.truncated for r in by[2])
+    assert len(by[3]) == 25 and not any(r.truncated for r in by[3])
+
+
+def test_labels_do_not_depend_on_how_a_hubs_votes_are_dealt(spark):
+    nodes = [f"{i:016x}" for i in range(1 << 60, (1 << 60) + 40 * (1 << 8), 1 << 8)]
+    edges = [(n, nodes[0]) for n in nodes[1:]] + list(zip(nodes[1:20], nodes[2:21], strict=True))
+    works, edges = _graph(spark, nodes, edges)
+    for rounds in (1, 3):
+        whole, dealt = ({r.work_id: r.community_id for r in graph.label_propagation(works, edges, rounds, n).collect()} for n in (10_000, 3))
+        assert whole == dealt and len(whole) == 40
+
+
+def test_citation_paths_equal_brute_force(spark):
+    import itertools
+    import random
+
+    rng = random.Random(4)
+    nodes = [f"n{i:02}" for i in range(30)]
+    edges = {tuple(rng.choices(nodes, k=2)) for _ in range(38)}
+    near = {n: {b for a, b in edges | {(b, a) for a, b in edges} if a == n} for n in nodes}
+    asked = [(i, a, b, 1 + i % 7) for i, (a, b) in enumerate(itertools.islice(itertools.product(nodes, nodes), 0, 900, 7))]
+
+    def shortest(a, b, limit):
+        paths, seen = [(a,)], {a}
+        for _ in range(limit + 1):
+            ends = [p for p in paths if p[-1] == b]
+            if ends:
+                return min(ends)
+            paths = [(*p, n) for p in paths for n in near[p[-1]] if n not in seen]
+            seen |= {p[-1] for p in paths}
+        return None
+
+    works, e = _graph(spark, nodes, edges)
+    works = works.withColumns({"title": F.lit("t"), "year": F.lit(2020)})
+    got = {}
+    for r in graph.citation_path(works, e, _requests(spark, [(i, "path", a, b, None, None, None, None, None, d) for i, a, b, d in asked])).orderBy("request_id", "step").collect():
+        got.setdefault(r.request_id, []).append(r.work_id)
+    want = {i: list(shortest(a, b, d) or [None]) for i, a, b, d in asked}
+    assert got == want
+    assert {len(p) for p in want.values()} >= {1, 2, 3, 4, 5}
+
+
+def test_lookups_communities_and_seeds(spark):
+    works = spark.createDataFrame([(f"w{i:02}", f"T{i}", 2000 + i, "arxiv", "cs") for i in range(14)], "work_id string, title string, year int, source string, primary_field string")
+    metrics = spark.createDataFrame([(f"w{i:02}", float(i // 2), 7 if i < 12 else 8, i) for i in range(13)], "work_id string, pagerank double, community_id long, citation_count long")
+    ids = spark.createDataFrame([("w13",), ("w03",), ("w03",), ("unknown",)], "work_id string")
+    assert sorted(tuple(r) for r in graph.lookup_works(works, metrics, ids).collect()) == [
+        ("w03", "T3", 2003, "arxiv", "cs", 1.0, 3, 7), ("w13", "T13", 2013, "arxiv", "cs", 0.0, 0, None),
+    ]
+    assert [tuple(r) for r in graph.community_stats(metrics).collect()] == [(7, 12, 2.5), (8, 1, 6.0)]
+    _, edges = _graph(spark, [], [("w11", "w10"), ("w11", "w11"), ("w11", "w00"), ("w12", "w11")])
+    top = {r.work_id: r for r in graph.community_subgraph(works, metrics, edges, 7, 10).collect()}
+    assert set(top) == {f"w{i:02}" for i in range(2, 12)}
+    assert top["w11"].out_edges == ["w10", "w11"] and (top["w02"].node_count, top["w02"].edge_count) == (10, 2)
+    draw = lambda seed: {r.work_id for r in graph.community_subgraph(works, metrics, edges, 7, 10, "random", seed).collect()}
+    assert len(draw(1)) == 10 and draw(1) == draw(1) and len({frozenset(draw(k)) for k in range(4)}) > 1
+    assert graph.community_subgraph(works, metrics, edges, 99).count() == 0
+    seeds = graph.seed_papers(works, metrics, 5, min_citations=6).orderBy("seed_rank").collect()
+    assert [(r.seed_rank, r.work_id) for r in seeds] == [(1, "w12"), (2, "w10"), (3, "w11"), (4, "w08"), (5, "w09")]
