@@ -29,8 +29,8 @@ from paperlake.schemas import NORMALIZED, WORKS_COLUMNS
 NAME_AFFILIATION = "array<struct<name:string,affiliation:string>>"
 
 
-def _normalized(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in NORMALIZED.fields])
+def _normalized(df: DataFrame, *extra: str) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in NORMALIZED.fields], *extra)
 
 
 def normalize_arxiv(raw: DataFrame) -> DataFrame:
@@ -78,8 +78,11 @@ def normalize_pubmed(raw: DataFrame) -> DataFrame:
     )
 
 
-def normalize_openalex(raw: DataFrame) -> DataFrame:
-    """OpenAlex records in the normalised shape; the only source that carries references."""
+def normalize_openalex(raw: DataFrame, with_orcids: bool = False) -> DataFrame:
+    """OpenAlex records in the normalised shape; the only source that carries references.
+
+    ``with_orcids`` adds ``orcids``, the ORCID of each author slot as the source gives it.
+    """
     authors = F.transform(
         "authors",
         lambda a: F.struct(
@@ -103,7 +106,9 @@ def normalize_openalex(raw: DataFrame) -> DataFrame:
             F.col("venue.name").alias("venue_name"),
             "referenced_works",
             utc_instant("_ingested_at").alias("_ingested_at"),
-        )
+            F.col("authors.orcid").alias("orcids"),
+        ),
+        *(["orcids"] if with_orcids else []),
     )
 
 
@@ -121,6 +126,12 @@ def unify_sources(raw: dict[str, DataFrame]) -> DataFrame:
     return unify_works(*[NORMALIZERS[s](df) for s, df in raw.items()])
 
 
+def unify_with_orcids(raw: dict[str, DataFrame]) -> DataFrame:
+    """The stacked records with ``orcids``, the ORCID of each author slot; null for sources without any."""
+    parts = [normalize_openalex(df, True) if s == "openalex" else NORMALIZERS[s](df).withColumn("orcids", F.lit(None).cast("array<string>")) for s, df in raw.items()]
+    return reduce(DataFrame.unionByName, parts).withColumn("work_id", hex16("source_id"))
+
+
 # Columns compared, in order, when rows of one source id landed at the same instant differ.
 TIEBREAK_COLUMNS = ["title", "abstract", "doi", "primary_field", "venue_name", "pub_date", "year", "fields"]
 
@@ -165,9 +176,9 @@ def build_works(deduped: DataFrame) -> DataFrame:
     return deduped.withColumn("venue_id", venue_id).select(*WORKS_COLUMNS)
 
 
-def author_slots(deduped: DataFrame) -> DataFrame:
-    """Every named author slot: work_id, position (original index), author_id, name, affiliation."""
-    slots = deduped.select("work_id", F.posexplode("authors").alias("position", "author"))
+def author_slots(deduped: DataFrame, *kept: str) -> DataFrame:
+    """Every named author slot: work_id, position (original index), author_id, name, affiliation, and ``kept`` columns."""
+    slots = deduped.select("work_id", F.posexplode("authors").alias("position", "author"), *kept)
     return slots.where(
         F.col("author.name").isNotNull() & (space_trim("author.name") != F.lit(""))
     ).select(
@@ -176,6 +187,7 @@ def author_slots(deduped: DataFrame) -> DataFrame:
         name_key("author.name").alias("author_id"),
         F.col("author.name").alias("name"),
         F.col("author.affiliation").alias("affiliation"),
+        *kept,
     )
 
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.operators import etl, graph, rankings, selection, stats
+from paperlake.operators import etl, graph, people, rankings, related, selection, stats
 from paperlake.plans.etl_job import Curated, curate, run_etl
-from paperlake.session import scratch_path
+from paperlake.session import scratch_path, stored
 from paperlake.sources.records import read_all_records, read_records, read_table
 
 
@@ -171,6 +171,31 @@ def seed_papers(spark: SparkSession, root: str) -> DataFrame:
     return graph.seed_papers(c.works, metrics_of(c, communities=False))
 
 
+# People and related works --------------------------------------------------------------
+
+def resolve_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Persons behind the author names, told apart by ORCID, with papers and citations."""
+    deduped = stored(etl.dedup_works(etl.unify_with_orcids(read_all_records(spark, root))))
+    return people.resolve_authors(deduped, graph.citation_counts(etl.build_citations(deduped), deduped))
+
+
+def collaboration_network(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of authors with joint works."""
+    c = corpus(spark, root)
+    return people.collaboration_network(c.works, c.work_authors)
+
+
+def related_papers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten works most similar to each by their references."""
+    return related.related_papers(corpus(spark, root).deduped)
+
+
+def duplicate_works(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of works that are still stored more than once."""
+    c = corpus(spark, root)
+    return related.duplicate_works(c.works, c.work_authors)
+
+
 # Rankings ----------------------------------------------------------------------------
 
 def top_papers(spark: SparkSession, root: str) -> DataFrame:
@@ -339,7 +364,6 @@ def _tokens(spark: SparkSession, root: str) -> DataFrame:
     from paperlake.operators import text
 
     stop = text.word_list(_word_lists(spark, root), "stop")
-    from paperlake.session import stored
 
     return stored(text.tokenize_abstracts(corpus(spark, root).works, stop))
 
@@ -561,8 +585,6 @@ def _all_hits(spark: SparkSession, root: str):
 
     built, stop = _built_index(spark, root)
     reqs = _search_requests(spark, root)
-    from paperlake.session import stored
-
     hits = stored(
         search.search_ranked(built.index, reqs, stop).unionByName(search.search_fuzzy(built.index, reqs, stop))
     )
@@ -616,11 +638,11 @@ def _landed_before(raw: dict[str, DataFrame], cut: str, before: bool) -> dict[st
     return {s: df.where(cond if before else ~cond) for s, df in raw.items()}
 
 
-def upsert_search_documents(spark: SparkSession, root: str) -> DataFrame:
+def _updated_index(spark: SparkSession, root: str):
     """Index the rows landed before the cut date, then upsert the documents of the later rows.
 
-    Postings of replaced documents are rewritten and term statistics recomputed
-    over the resulting set; the returned rows are the resulting documents.
+    Postings of replaced documents are rewritten, and term and field statistics are recomputed
+    over the resulting set and stored beside them.
     """
     from paperlake.operators import search, text
     from paperlake.plans.search_job import BuiltIndex, write_index
@@ -633,8 +655,19 @@ def upsert_search_documents(spark: SparkSession, root: str) -> DataFrame:
                       scratch_path(spark, "search-index"))
     docs = search.upsert_documents(old.documents, updates)
     postings = search.upsert_postings(old.index.postings, updates, stop)
-    new = write_index(spark, BuiltIndex(docs, search.index_of(postings)), scratch_path(spark, "search-index"))
-    return new.documents
+    return write_index(spark, BuiltIndex(docs, search.index_of(postings)), scratch_path(spark, "search-index"))
+
+
+def upsert_search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents of an index after newly landed works replaced or joined the earlier ones."""
+    return _updated_index(spark, root).documents
+
+
+def update_index_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """The term and field statistics of an index after newly landed works replaced or joined the earlier ones."""
+    from paperlake.operators import search
+
+    return search.term_statistics(_updated_index(spark, root).index)
 
 
 
