@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.operators import etl
+from paperlake.operators import etl, graph
 from paperlake.schemas import SOURCES
 from paperlake.session import stored
 
@@ -50,8 +50,11 @@ def curate(raw: dict[str, DataFrame], persist: bool = True) -> Curated:
     checkpointed to the shared folder; the tables start from that copy.
     """
     deduped = etl.dedup_works(etl.unify_sources(raw))
-    if persist:
-        deduped = stored(deduped)
+    return curated_from(stored(deduped) if persist else deduped)
+
+
+def curated_from(deduped: DataFrame) -> Curated:
+    """The curated tables of deduplicated records."""
     works = etl.build_works(deduped)
     return Curated(
         deduped=deduped,
@@ -63,6 +66,23 @@ def curate(raw: dict[str, DataFrame], persist: bool = True) -> Curated:
     )
 
 
+def refresh(spark: SparkSession, earlier: dict[str, DataFrame], harvested: dict[str, DataFrame], out_root: str) -> DataFrame:
+    """Rebuild the curated tables under ``out_root`` from earlier records and newly harvested ones.
+
+    Both sets count in full. Returns each curated work with its citation count, and ``from_page``,
+    which tells whether its surviving record was harvested now.
+    """
+    unified = [etl.unify_sources(raw).withColumn("from_page", F.lit(new)) for raw, new in ((earlier, False), (harvested, True))]
+    deduped = stored(etl.dedup_works(unified[0].unionByName(unified[1])))
+    write_curated(curated_from(deduped), out_root)
+    tables = read_curated(spark, out_root)
+    counts = graph.citation_counts(tables["citations"], tables["works"])
+    return (
+        tables["works"].select("work_id", "source_id", "source", "title", "year", "doi")
+        .join(counts, "work_id").join(deduped.select("work_id", "from_page"), "work_id")
+    )
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace a Snappy Parquet table whole."""
     writer = df.write.mode("overwrite").option("compression", "snappy")

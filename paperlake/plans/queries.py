@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.operators import etl, graph, people, rankings, related, selection, stats
-from paperlake.plans.etl_job import Curated, curate, run_etl
+from paperlake.plans.etl_job import Curated, curate, refresh, run_etl
 from paperlake.session import scratch_path, stored
 from paperlake.sources.records import read_all_records, read_records, read_table
 
@@ -748,6 +748,17 @@ def harvest_incremental_landing(spark: SparkSession, root: str) -> DataFrame:
     return land(spark, root, f"{work}/raw", f"{work}/state", f"{work}/checkpoint", file_glob="harvest_pages.parquet")
 
 
+def harvest_to_curated(spark: SparkSession, root: str) -> DataFrame:
+    """Land the harvested pages, then rebuild the curated tables from them and the records landed before."""
+    from paperlake.sources.raw_zone import read_raw_zone as read
+    from paperlake.streaming.harvest import harvest_incremental_landing as land
+
+    work = scratch_path(spark, "refresh")
+    land(spark, root, f"{work}/raw", f"{work}/state", f"{work}/checkpoint", file_glob="harvest_pages.parquet")
+    harvested, _ = read(spark, f"{work}/raw", quarantine=f"{work}/quarantine")
+    return refresh(spark, read_all_records(spark, root), harvested, f"{work}/curated")
+
+
 def harvest_stream_monitor(spark: SparkSession, root: str) -> DataFrame:
     from paperlake.streaming.harvest import harvest_stream_monitor as monitor
 
