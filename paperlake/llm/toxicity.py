@@ -3,7 +3,11 @@
 The field tags each word as clean or toxic. Its evidence is how words begin, so inflected and
 compounded forms of one stem share what is learnt. Only documents carry labels, so words get
 theirs first: in documents labelled toxic, a word is tagged toxic if it begins like words that are
-common in toxic documents and all but absent from clean ones.
+common in toxic documents and all but absent from clean ones, or that toxic documents repeat and
+clean ones hold once at most, by chance.
+
+A word of the first kind makes a document toxic by itself. One of the second kind says little about a
+long text, so a document is also judged by the number of toxic words to expect in it, next to its length.
 
 Words without evidence behave alike, so the forward and backward sums step over runs of them with
 powers of one matrix. A document costs as many steps as it has words with evidence.
@@ -12,7 +16,7 @@ powers of one matrix. A document costs as many steps as it has words with eviden
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,8 @@ from paperlake.llm.shingles import BASE, mix, running_hash, slices, text_bytes,
 BEGINNINGS = (3, 4, 5, 6, 7)
 #: A beginning tags words as toxic if this share of toxic documents has it, this many times the share of clean ones.
 TAG_SHARE, TAG_LIFT = 0.02, 50.0
+#: Both shares are taken of the documents that have it so many times at least; the clearest of them counts.
+TIMES = (1, 2, 3)
 #: Beginnings with this lift take part as evidence.
 EVIDENCE_LIFT = 3.0
 WINDOW = 32
@@ -44,6 +50,10 @@ class ToxicTagger:
     weights: np.ndarray
     bias: float
     transitions: np.ndarray
+    #: Whether clean documents are all but free of each beginning, so that one toxic word with it is enough.
+    decisive: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=bool))
+    #: Weights of a document's score: constant, log of the expected toxic words, log of all words.
+    document: np.ndarray = field(default_factory=lambda: np.zeros(3))
 
 
 def word_beginnings(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -120,21 +130,24 @@ def train(texts: list[str], toxic: list[int]) -> ToxicTagger | None:
         return None
     values = np.unique(np.concatenate([np.unique(begins) for _, begins in _parts([t for t, bad in zip(texts, labels, strict=True) if bad])]))
     values = values[values > 0]
-    bad, good = np.zeros(len(values)), np.zeros(len(values))
+    bad, good = np.zeros((len(TIMES), len(values))), np.zeros((len(TIMES), len(values)))
     for docs, begins in _parts(texts):
         at = _lookup(values, begins)
-        seen = np.unique((docs[:, None] * len(values) + at)[at >= 0])
+        seen, times = np.unique((docs[:, None] * len(values) + at)[at >= 0], return_counts=True)
         is_bad = labels[seen // max(len(values), 1)]
-        for side, counts in ((is_bad, bad), (~is_bad, good)):
-            counts += np.bincount(seen[side] % max(len(values), 1), minlength=len(values))
+        for k, least in enumerate(TIMES):
+            for side, counts in ((is_bad, bad), (~is_bad, good)):
+                counts[k] += np.bincount(seen[side & (times >= least)] % max(len(values), 1), minlength=len(values))
     share = bad / labels.sum()
-    lift = share / ((good + 0.5) / (~labels).sum())
     common = (bad >= 3) & (share >= TAG_SHARE)
-    useful = common & (lift >= EVIDENCE_LIFT)
+    lifts = np.where(common, share / ((good + 0.5) / (~labels).sum()), 0.0)
+    lift = lifts.max(axis=0)
+    useful = lift >= EVIDENCE_LIFT
     if not useful.any():
         return None
     evidence = values[useful]
-    tagging = np.append(lift[useful] >= min(TAG_LIFT, (~labels).sum() / 2), False)
+    enough = min(TAG_LIFT, (~labels).sum() / 2)
+    tagging = np.append(lift[useful] >= enough, False)
 
     features, tags = [], []
     for docs, begins in _parts(texts):
@@ -150,7 +163,11 @@ def train(texts: list[str], toxic: list[int]) -> ToxicTagger | None:
         features.append(np.where(inside[:, :, None], at[rows], -1))
         tags.append(toxic_word[rows] & inside)
     weights, bias, transitions = _fit_field(np.concatenate(features), np.concatenate(tags).astype(np.int64), len(evidence))
-    return ToxicTagger(evidence, weights, bias, transitions)
+    tagger = ToxicTagger(evidence, weights, bias, transitions, lifts[0, useful] >= enough)
+    raw, offsets = text_bytes(pa.array(texts, pa.large_string()))
+    found = [_document_features(toxic_words(tagger, raw[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])) for a, b in slices(offsets)]
+    tagger.document = _fit_documents(np.concatenate(found), labels)
+    return tagger
 
 
 def marginals(tagger: ToxicTagger, emission: np.ndarray, position: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -197,6 +214,56 @@ def marginals(tagger: ToxicTagger, emission: np.ndarray, position: np.ndarray, f
     return joint[:, 1] / joint.sum(axis=1)
 
 
+@dataclass
+class WordChances:
+    """The words with evidence in some documents, and the number of all words in each document (``lengths``)."""
+
+    doc: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    chance: np.ndarray
+    decisive: np.ndarray
+    lengths: np.ndarray
+
+
+def toxic_words(tagger: ToxicTagger, raw: np.ndarray, offsets: np.ndarray) -> WordChances:
+    """How likely each word with evidence is toxic."""
+    starts, ends, words = word_spans(raw, offsets, _BETWEEN)
+    features = _lookup(tagger.evidence, word_beginnings(raw, starts, ends))
+    hits = np.flatnonzero((features >= 0).any(axis=1))
+    doc = np.searchsorted(words, hits, side="right") - 1
+    emission = tagger.bias + np.append(tagger.weights, 0.0)[features[hits]].sum(axis=1)
+    chance = marginals(tagger, emission, hits - words[doc], np.searchsorted(doc, np.arange(len(offsets))), np.diff(words))
+    return WordChances(doc, starts[hits], ends[hits], chance, np.append(tagger.decisive, False)[features[hits]].any(axis=1), np.diff(words))
+
+
+def _document_features(found: WordChances) -> np.ndarray:
+    expected = np.bincount(found.doc, weights=found.chance, minlength=len(found.lengths))
+    return np.stack([np.ones(len(expected)), np.log(expected + 0.1), np.log(found.lengths + 1.0)], axis=1)
+
+
+def document_scores(tagger: ToxicTagger, found: WordChances) -> np.ndarray:
+    """How likely each document is toxic: by its clearest decisive word or by the number of toxic words; 0 without evidence."""
+    score = _logistic(_document_features(found) @ tagger.document)
+    np.maximum.at(score, found.doc[found.decisive], found.chance[found.decisive])
+    return np.where(np.bincount(found.doc, minlength=len(score)) > 0, score, 0.0)
+
+
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def _fit_documents(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression (Newton's method, slightly damped)."""
+    theta = np.zeros(features.shape[1])
+    for _ in range(30):
+        chance = _logistic(features @ theta)
+        slope = features.T @ (labels - chance) - 0.1 * theta
+        curve = (features * (chance * (1 - chance))[:, None]).T @ features + 0.1 * np.eye(len(theta))
+        theta = theta + np.linalg.solve(curve, slope)
+    return theta
+
+
 def _score(tagger: ToxicTagger | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,16 +272,13 @@ def _score(tagger: ToxicTagger | None):
                 part, own = raw[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
                 score, spans = np.zeros(b - a), [[] for _ in range(b - a)]
                 if tagger is not None:
-                    starts, ends, words = word_spans(part, own, _BETWEEN)
-                    features = _lookup(tagger.evidence, word_beginnings(part, starts, ends))
-                    hits = np.flatnonzero((features >= 0).any(axis=1))
-                    doc = np.searchsorted(words, hits, side="right") - 1
-                    emission = tagger.bias + np.append(tagger.weights, 0.0)[features[hits]].sum(axis=1)
-                    chance = marginals(tagger, emission, hits - words[doc], np.searchsorted(doc, np.arange(b - a + 1)), np.diff(words))
-                    np.maximum.at(score, doc, chance)
-                    for i, d in zip(hits[chance >= 0.5].tolist(), doc[chance >= 0.5].tolist(), strict=True):
-                        before = int(np.count_nonzero((part[own[d]:starts[i]] & 0xC0) != 0x80))
-                        inside = int(np.count_nonzero((part[starts[i]:ends[i]] & 0xC0) != 0x80))
+                    found = toxic_words(tagger, part, own)
+                    score = document_scores(tagger, found)
+                    shown = np.flatnonzero((found.chance >= 0.5) & (score[found.doc] >= 0.5))
+                    for i, d in zip(shown.tolist(), found.doc[shown].tolist(), strict=True):
+                        start, end = found.starts[i], found.ends[i]
+                        before = int(np.count_nonzero((part[own[d]:start] & 0xC0) != 0x80))
+                        inside = int(np.count_nonzero((part[start:end] & 0xC0) != 0x80))
                         spans[d].append({"start": before, "length": inside})
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(a, b - a), pa.array(score),
@@ -229,7 +293,8 @@ def toxic_spans(docs: DataFrame, labels: DataFrame, trainable: Column, per_label
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``toxic`` (0, 1 or null).
     The tagger learns from at most ``per_label`` documents of each label, those with the smallest
     hash of their id among the rows where ``trainable`` holds and the text has at most ``max_chars``
-    characters. Every text is scored whole. The score is the highest probability of a toxic word.
+    characters. Every text is scored whole. The score is the probability that the text is toxic; spans
+    are given where it is 0.5 or more, since other texts hold such words by chance.
 
     Null and empty texts and texts without any evidence score 0, and so does everything when the
     labels name no toxic or no clean document. A document with several labels counts as toxic if any

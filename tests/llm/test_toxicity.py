@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from paperlake.llm.queries import document_toxicity, table
 from paperlake.llm.toxicity import ToxicTagger, marginals, toxic_spans
 
 
@@ -67,3 +68,30 @@ def test_odd_rows(spark):
     assert len(rows) == 204 and {r.score for r in rows if r.doc_id in (1000, 1001)} == {0.0}
     assert {r.score for r in toxic_spans(docs, labels.where("toxic = 0"), F.lit(True)).collect()} == {0.0}
     assert toxic_spans(docs.limit(0), labels, F.lit(True)).count() == 0
+
+
+def test_words_that_clean_documents_hold_by_chance_count_when_repeated(spark):
+    """Made-up texts: all toxic ones repeat 'zorg...', and every eighth clean one holds it once."""
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice(["ta", "ne", "ri", "so", "lu", "é"]) for _ in range(rng.randrange(2, 5)))
+    rows = []
+    for i in range(1200):
+        words, toxic = [word() for _ in range(rng.randrange(60, 300))], int(i % 6 == 0)
+        for _ in range(max(2, len(words) // 40) if toxic else int(i % 8 == 1)):
+            words[rng.randrange(len(words))] = "zorg" + word()
+        rows.append((i, " ".join(words), toxic))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = {r.doc_id: r for r in toxic_spans(frame.drop("toxic"), frame.select("doc_id", "toxic"), F.col("doc_id") % 5 > 0).collect()}
+    held = [(toxic, got[i]) for i, _, toxic in rows if i % 5 == 0]
+    assert sum(r.score >= 0.5 for toxic, r in held if toxic) >= 0.95 * sum(toxic for toxic, _ in held)
+    assert sum(r.score >= 0.5 for toxic, r in held if not toxic) <= 0.02 * len(held)
+    assert all(bool(r.spans) == (r.score >= 0.5) for _, r in held)
+
+
+def test_held_out_recall_in_every_language(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    truth = table(spark, folder, "labels").where("toxic is not null").select("doc_id", "toxic")
+    held = document_toxicity(spark, folder).where("held_out").join(truth, "doc_id").join(table(spark, folder, "documents").select("doc_id", "lang"), "doc_id")
+    rows = held.groupBy("lang", "toxic").agg(F.avg("predicted").alias("share")).collect()
+    share = {(r.lang, r.toxic): r.share for r in rows}
+    assert len(share) == 8 and all(s >= 0.9 if toxic else s <= 0.03 for (_, toxic), s in share.items()), share
