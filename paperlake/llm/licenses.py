@@ -1,7 +1,8 @@
-"""Licence notices in documents: MinHash bands over overlapping windows, then exact shingle containment.
+"""Licence notices in documents: MinHash shingles of templates looked up in overlapping windows, then exact containment.
 
-Words that occur in no template cannot take part in a match, so windows are sketched over the
-templates' shingles only. Few shingles of a corpus are among them, so all later steps are small.
+Words that occur in no template cannot take part in a match, so windows keep the templates'
+shingles only. Few shingles of a corpus are among them, so all later steps are small. A short notice
+is found however many shingles of other templates stand beside it.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE = 2
-#: MinHash values per window, each a band of its own. A window over the templates' shingles shares at least a
-#: quarter of the union with a template that it holds, which goes unseen with a chance of 0.75**48, one in a million.
-BANDS = 48
+#: MinHash shingles of a template. A window that holds 80% of the template has none of them with a chance of
+#: 0.2**9, one in two million.
+SAMPLES = 9
 
 
 def shingles(text: Column) -> Column:
@@ -22,10 +23,6 @@ def shingles(text: Column) -> Column:
     return F.filter(F.zip_with(hashed, F.slice(hashed, 2, 1 << 30), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))), lambda s: s.isNotNull())
 
 
-def bands(shingle: str) -> list[Column]:
-    return [F.min(F.xxhash64(shingle, F.lit(k))) for k in range(BANDS)]
-
-
 def scan_licenses(docs: DataFrame, templates: DataFrame, share: float = 0.8) -> DataFrame:
     """Licence notices found in documents: ``doc_id``, ``license``, ``word`` (the number of words before it) and ``containment``.
 
@@ -38,7 +35,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, share: float = 0.8) ->
     reported as such, for all such rows together. Empty tables give no rows.
     """
     known = templates.select("license", F.explode(F.array_distinct(shingles(F.col("text").cast("string")))).alias("shingle"))
-    sizes = known.groupBy("license").agg(F.count("*").alias("_size"), F.array(*bands("shingle")).alias("_bands"))
+    sizes = known.groupBy("license").agg(F.count("*").alias("_size"), F.array_distinct(F.array(*(F.min_by("shingle", F.xxhash64("shingle", F.lit(k))) for k in range(SAMPLES)))).alias("_samples"))
     longest = templates.agg(F.max(F.size(shingles(F.col("text").cast("string"))))).first()[0]
     step = max(longest or 1, 1)
     at = docs.select(F.col("doc_id").cast("long"), F.posexplode(shingles(F.col("text").cast("string"))).alias("at", "shingle"))
@@ -47,9 +44,9 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, share: float = 0.8) ->
         .withColumn("window", F.explode(F.array(F.floor(F.col("at") / step), F.floor(F.col("at") / step) - 1)))
         .select("doc_id", "window", "at", "shingle")
     )
-    sketches = held.groupBy("doc_id", "window").agg(F.array(*bands("shingle")).alias("_bands"), F.collect_set(F.struct("at", "shingle")).alias("_held"))
-    band = lambda df, *keep: df.select(*keep, F.posexplode("_bands").alias("_band", "_value"))
-    retrieved = band(sketches, "doc_id", "window", "_held").join(band(sizes, "license", "_size"), ["_band", "_value"])
+    windows = held.groupBy("doc_id", "window").agg(F.collect_set(F.struct("at", "shingle")).alias("_held"))
+    looked_up = windows.select("doc_id", "window", "_held", F.explode(F.array_distinct("_held.shingle")).alias("shingle"))
+    retrieved = looked_up.join(sizes.select("license", "_size", F.explode("_samples").alias("shingle")), "shingle")
     candidates = retrieved.groupBy("doc_id", "window", "license").agg(F.first("_held").alias("_held"), F.first("_size").alias("_size"))
     sets = known.groupBy("license").agg(F.collect_set("shingle").alias("_template"))
     # Shingles count together within a stretch as long as the template may be with its missing words replaced.

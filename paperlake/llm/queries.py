@@ -63,7 +63,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
-#: Notices that name a licence, as authors put them at the foot of a text.
+#: Notices that name a licence or reserve all rights, as authors put them at the foot of a text.
 LICENSE_NOTICES = {
     "MIT": "Released under the MIT License.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -72,6 +72,7 @@ LICENSE_NOTICES = {
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "All-Rights-Reserved": "All rights reserved.",
 }
 
 #: Host, path and verdict of the URL rules.

@@ -1,6 +1,8 @@
 import random
+import re
 
 from paperlake.llm.licenses import scan_licenses
+from paperlake.llm.queries import LICENSE_NOTICES, licensed_documents, table
 
 TEMPLATES = [("short", "Released under the Free License."), ("long", "This work may be copied, changed and shared by anyone under the terms of the Free License, version 2"), ("word", "free")]
 
@@ -22,3 +24,11 @@ def test_notices_are_found_wherever_they_stand(spark):
     got = scan_licenses(frame, templates).collect()
     assert {(r.doc_id, r.license) for r in got} == want | {(None, "short")} and len(got) == len(want) + 1
     assert scan_licenses(frame.limit(0), templates).count() == 0 == scan_licenses(frame, templates.limit(0)).count()
+
+
+def test_every_kind_of_licence_line_is_found(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    line = re.compile(r"^.*(?:licen[sc]e|rights reserved).*$", re.IGNORECASE | re.MULTILINE)
+    want = {r.doc_id for r in table(spark, folder, "documents").collect() if line.search(r.text or "")}
+    got = licensed_documents(spark, folder).collect()
+    assert {r.doc_id for r in got} == want and "All-Rights-Reserved" in {r.license for r in got} <= set(LICENSE_NOTICES)
