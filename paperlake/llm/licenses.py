@@ -27,8 +27,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, share: float = 0.8) ->
     """Licence notices found in documents: ``doc_id``, ``license``, ``word`` (the number of words before it) and ``containment``.
 
     ``docs`` needs ``doc_id`` and ``text``, ``templates`` needs ``license`` and ``text``. A notice is found
-    where a window holds at least ``share`` of a template's distinct shingles; of the templates found
-    in one window, those held most fully are kept, and each document names a licence once.
+    where a window holds at least ``share`` of a template's distinct shingles; a match
+    that lies inside the words of a fuller one is dropped, and each document names a licence once.
 
     Windows are twice as long as the longest template and overlap by half. Null and empty texts hold
     nothing; templates of one word are left out. Repeated documents count once. A null doc_id is
@@ -52,15 +52,18 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, share: float = 0.8) ->
     # Shingles count together within a stretch as long as the template may be with its missing words replaced.
     own = F.array_sort(F.filter("_held", lambda h: F.array_contains("_template", h["shingle"])))
     near = lambda start: F.filter("_own", lambda h: (h["at"] >= start["at"]) & (h["at"] < start["at"] + F.col("_size") / F.lit(share)))
-    counted = F.transform("_own", lambda start: F.struct(F.size(F.array_distinct(near(start)["shingle"])).alias("n"), (-start["at"]).alias("back")))
+    firsts = lambda held: F.filter(held, lambda h, i: F.array_position(held["shingle"], h["shingle"]) == i + 1)
+    stretch = lambda start, found: F.struct(F.size(found).alias("n"), (start["at"] - F.element_at(found, -1)["at"]).alias("short"), (-start["at"]).alias("back"))
+    counted = F.transform("_own", lambda start: stretch(start, firsts(near(start))))
     verified = (
-        candidates.join(sets, "license").withColumn("_own", own).withColumn("_best_start", F.array_max(counted))
-        .select("doc_id", "window", "license", (-F.col("_best_start.back")).alias("word"), (F.col("_best_start.n") / F.col("_size")).alias("containment"))
+        candidates.join(sets, "license").withColumn("_own", own).withColumn("_best", F.array_max(counted))
+        .select("doc_id", "window", "license", (-F.col("_best.back")).alias("word"), (-F.col("_best.back") - F.col("_best.short")).alias("last"), (F.col("_best.n") / F.col("_size")).alias("containment"))
         .where(F.col("containment") >= share)
     )
-    best = verified.groupBy("doc_id", "window").agg(F.max("containment").alias("_best"), F.collect_list(F.struct("license", "word", "containment")).alias("_found"))
+    found = verified.groupBy("doc_id", "window").agg(F.collect_list(F.struct("license", "word", "last", "containment")).alias("_found"))
+    covers = lambda f: lambda g: (g["containment"] > f["containment"]) & (g["word"] <= f["word"]) & (g["last"] >= f["last"])
     return (
-        best.select("doc_id", "window", F.explode(F.filter("_found", lambda f: f["containment"] == F.col("_best"))).alias("_f"))
+        found.select("doc_id", F.explode(F.filter("_found", lambda f: ~F.exists("_found", covers(f)))).alias("_f"))
         .groupBy("doc_id", F.col("_f.license").alias("license"))
         .agg(F.min("_f.word").alias("word"), F.max("_f.containment").alias("containment"))
     )

@@ -32,3 +32,11 @@ def test_every_kind_of_licence_line_is_found(spark, data_dir):
     want = {r.doc_id for r in table(spark, folder, "documents").collect() if line.search(r.text or "")}
     got = licensed_documents(spark, folder).collect()
     assert {r.doc_id for r in got} == want and "All-Rights-Reserved" in {r.license for r in got} <= set(LICENSE_NOTICES)
+
+
+def test_a_notice_does_not_hide_a_damaged_one_beside_it(spark):
+    templates = spark.createDataFrame([(n, LICENSE_NOTICES[n]) for n in ("MIT", "Apache-2.0", "CC-BY-4.0", "CC-BY-NC-4.0")], "license string, text string")
+    apache = "Licensed under the Apache License, Version 2"
+    docs = [(i, f"{'x ' * i}{LICENSE_NOTICES['MIT']} {apache}") for i in range(30)] + [(99, LICENSE_NOTICES["CC-BY-NC-4.0"])]
+    got = {(r.doc_id, r.license) for r in scan_licenses(spark.createDataFrame(docs, "doc_id long, text string"), templates).collect()}
+    assert got == {(i, name) for i in range(30) for name in ("MIT", "Apache-2.0")} | {(99, "CC-BY-NC-4.0")}
