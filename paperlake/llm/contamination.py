@@ -85,18 +85,24 @@ class ItemIndex:
 
 
 def _search(items: list[int], texts: list[str], size: int, share: float):
-    index = ItemIndex(texts, size, share)
+    # Items of fewer words than a shingle are searched by shingles of their own length.
+    lengths = [min(len(text.encode().split()), size) for text in texts]
+    indexes = []
+    for length in sorted(set(lengths) - {0}):
+        own = [i for i, n in enumerate(lengths) if n == length]
+        indexes.append((length, [items[i] for i in own], ItemIndex([texts[i] for i in own], length, share)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
-            for first, hashes, bounds in shingle_sets(batch.column(1), size):
-                found = index.contained(hashes, bounds) if len(hashes) and len(index.values) else []
-                if found:
-                    yield pa.RecordBatch.from_arrays([
-                        ids.take(pa.array([first + d for d, _, _ in found])), pa.array([items[i] for _, i, _ in found], pa.int64()),
-                        pa.array([len(index.sets[i]) for _, i, _ in found], pa.int64()), pa.array([n / len(index.sets[i]) for _, i, n in found], pa.float64()),
-                    ], ["doc_id", "item_id", "item_shingles", "containment"])
+            for length, names, index in indexes:
+                for first, hashes, bounds in shingle_sets(batch.column(1), length):
+                    found = index.contained(hashes, bounds) if len(hashes) else []
+                    if found:
+                        yield pa.RecordBatch.from_arrays([
+                            ids.take(pa.array([first + d for d, _, _ in found])), pa.array([names[i] for _, i, _ in found], pa.int64()),
+                            pa.array([len(index.sets[i]) for _, i, _ in found], pa.int64()), pa.array([n / len(index.sets[i]) for _, i, n in found], pa.float64()),
+                        ], ["doc_id", "item_id", "item_shingles", "containment"])
     return run
 
 
@@ -107,7 +113,7 @@ def contaminated(docs: DataFrame, items: DataFrame, size: int = 5, share: float
     ``doc_id``, ``item_id``, ``item_shingles`` and ``containment``, for pairs in which the document
     holds at least ``share`` of the item's distinct ``size``-word shingles.
 
-    An item of fewer words is one shingle and is only found in a text of the same words. Null and
+    An item of fewer words is one shingle of its own length, found wherever these words follow each other. Null and
     empty texts contain nothing and are contained in nothing. Equal items under several ids are
     all reported; repeated rows of items count once, repeated documents are each reported. Empty
     tables give no rows. ``block_chars`` bounds the text of the items that travel to the executors at once.

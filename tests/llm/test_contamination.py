@@ -21,10 +21,11 @@ def test_pairs_equal_brute_force(spark):
     rows = [(i, " ".join(t)) for i, t in enumerate(items)] + [(900, None), (901, " "), (902, " ".join(items[3]))]
     want = set()
     for d, text in docs:
-        whole = shingles(text, 5)
+        whole = {size: shingles(text, size) for size in range(1, 6)}
         for i, t in rows:
-            own = shingles(t, 5)
-            if own and len(own & whole) >= 0.8 * len(own):
+            size = max(1, min(5, len((t or "").split())))
+            own = shingles(t, size)
+            if own and len(own & whole[size]) >= 0.8 * len(own):
                 want.add((d, i))
     assert len(want) > 40
     documents = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, item_id int")
@@ -40,3 +41,9 @@ def test_empty_tables(spark):
     assert contaminated(docs.limit(0), items).count() == 0
     assert contaminated(docs, items.limit(0)).count() == 0
     assert contaminated(docs, items).first().containment == 1.0
+
+
+def test_short_items_are_found_inside_longer_documents(spark):
+    docs = spark.createDataFrame([(1, "they say that Two Words are enough here"), (2, "two other words")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "two words"), (2, "enough"), (3, "that two words are")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in contaminated(docs, items).collect()) == [(1, 1), (1, 2), (1, 3)]
