@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paperlake.llm.contamination import contaminated
 from paperlake.llm.exact_duplicates import exact_duplicates
 from paperlake.llm.licenses import scan_licenses
+from paperlake.llm.line_quality import line_quality
 from paperlake.llm.mixing import mix_sources, ranked_sources
 from paperlake.llm.near_duplicates import near_duplicates
 from paperlake.llm.page_text import main_text
@@ -53,6 +54,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores and bad lines of all documents, learnt from four fifths of the labelled ones.
+
+    Documents count as good from 0.3, since a good one lost costs more than a bad one kept.
+    """
+    scored = line_quality(table(spark, folder, "documents"), table(spark, folder, "labels"), trainable=~held_out())
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "bad_lines")
+
+
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of identical documents and the one of each that stays."""
     return exact_duplicates(table(spark, folder, "documents"))
