@@ -28,13 +28,14 @@ def word_list(word_lists: DataFrame, name: str, limit: int = MAX_WORD_LIST) -> l
     return sorted(r["w"] for r in rows)
 
 
-def _words(words: list[str]) -> Column:
+def words_literal(words: list[str]) -> Column:
+    """A short word list as an array that is part of the plan."""
     return F.array(*[F.lit(w) for w in words]).cast("array<string>") if words else F.array().cast("array<string>")
 
 
 def abstract_tokens(abstract: Column, stop_words: list[str], min_length: int = 3) -> Column:
     """Lower-case, split on anything but ASCII letters, digits and underscore, drop short and stop words."""
-    stop = _words(stop_words)
+    stop = words_literal(stop_words)
     pieces = F.split(F.lower(abstract), r"[^A-Za-z0-9_]+")
     return F.filter(pieces, lambda t: (F.length(t) >= min_length) & ~F.array_contains(stop, t))
 
@@ -56,7 +57,7 @@ def bigrams(tokens: Column) -> Column:
     )
 
 
-def _term_stats(tokens: DataFrame, col: str) -> DataFrame:
+def term_stats(tokens: DataFrame, col: str) -> DataFrame:
     """Per term: document frequency and total occurrences, in one aggregation.
 
     Each document contributes its distinct terms (tagged as document counts) and
@@ -70,7 +71,7 @@ def _term_stats(tokens: DataFrame, col: str) -> DataFrame:
 
 def _vocabulary(tokens: DataFrame, col: str, size: int, min_df: int, max_df_ratio: float) -> DataFrame:
     docs = tokens.count()
-    stats = _term_stats(tokens, col)
+    stats = term_stats(tokens, col)
     eligible = stats.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df_ratio * docs)))
     order = [F.col("total").desc(), F.col("term").asc()]
     top = eligible.orderBy(*order).limit(size)
@@ -115,6 +116,6 @@ def topic_count(docs: int, k: int = 20) -> int:
 
 
 __all__ = [
-    "word_list", "abstract_tokens", "tokenize_abstracts", "bigrams", "build_vocabulary",
+    "word_list", "words_literal", "term_stats", "abstract_tokens", "tokenize_abstracts", "bigrams", "build_vocabulary",
     "bigram_vocabulary", "tfidf_weights", "topic_count",
 ]

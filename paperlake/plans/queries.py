@@ -505,6 +505,31 @@ def leading_topics(spark: SparkSession, root: str) -> DataFrame:
     return trends.leading_topics(_trends(spark, root)[2], "share")
 
 
+def topic_coherence(spark: SparkSession, root: str) -> DataFrame:
+    """How closely each topic's 15 top terms occur together in the abstracts."""
+    from paperlake.operators import topic_quality
+
+    _, t = _topic_run(spark, root)
+    return topic_quality.topic_coherence(t.tokens, t.terms)
+
+
+def topic_period_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Topic shares by month and quarter, with rolling means and their yearly change."""
+    from paperlake.operators import period_trends
+
+    c, t = _topic_run(spark, root)
+    return period_trends.topic_period_trends(c.works, t.work_topics, t.topics)
+
+
+def topic_phrase_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Labels of two or three words for the topics."""
+    from paperlake.operators import phrase_labels, text
+
+    c, t = _topic_run(spark, root)
+    words = _word_lists(spark, root)
+    return phrase_labels.topic_phrase_labels(c.works, t.work_topics, t.topics, text.word_list(words, "stop") + text.word_list(words, "filler"))
+
+
 def overview(spark: SparkSession, root: str) -> DataFrame:
     c, t = _topic_run(spark, root)
     return stats.overview(c.works, c.work_authors, c.citations, t.work_topics)
