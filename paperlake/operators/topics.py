@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -30,29 +31,32 @@ class TopicModel:
     vocabulary: list[str]
     features: DataFrame
     k: int
+    #: Turns token lists into features.
+    featurizer: PipelineModel
 
 
-def featurize(tokens: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, list[str]]:
+def featurize(tokens: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, list[str], PipelineModel]:
     """Sparse TF-IDF vectors over the vocabulary, ``idf = ln((docs + 1) / (df + 1))``."""
     rows = vocabulary.orderBy("term_index").select("term").limit(MAX_VOCABULARY + 1).collect()
     if len(rows) > MAX_VOCABULARY:
         raise ValueError("vocabulary too large for the topic model")
     terms = [r["term"] for r in rows]
-    counts = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="tf").transform(tokens)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=0).fit(counts)
-    return idf.transform(counts).drop("tf"), terms
+    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="tf")
+    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=0).fit(counter.transform(tokens))
+    featurizer = PipelineModel([counter, idf])
+    return featurizer.transform(tokens).drop("tf"), terms, featurizer
 
 
 def fit_model(tokens: DataFrame, vocabulary: DataFrame, k: int = 20, max_iter: int = 50, seed: int = 42) -> TopicModel:
     """Fit LDA (EM) on TF-IDF weights; fewer topics for small corpora (see ``topic_count``)."""
-    features, terms = featurize(tokens, vocabulary)
+    features, terms, featurizer = featurize(tokens, vocabulary)
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
     docs = features.count()
     topics = topic_count(docs, k)
     trainable = features.where(F.aggregate(vector_to_array("features"), F.lit(0.0), lambda acc, x: acc + x) > 0)
     lda = LDA(k=topics, maxIter=max_iter, optimizer="em", seed=seed, featuresCol="features")
     model = lda.fit(trainable)
-    return TopicModel(model=model, vocabulary=terms, features=features, k=topics)
+    return TopicModel(model=model, vocabulary=terms, features=features, k=topics, featurizer=featurizer)
 
 
 def topic_terms(tm: TopicModel, top_n: int = 15) -> DataFrame:
@@ -68,22 +72,27 @@ def topic_terms(tm: TopicModel, top_n: int = 15) -> DataFrame:
     return exploded.join(F.broadcast(vocab), "term_index").select("topic_id", "rank", "term", "weight")
 
 
-def assign_topics(tm: TopicModel, tokens: DataFrame) -> DataFrame:
-    """Each tokenized work's dominant topic (lowest index on ties) and its probability.
+def dominant_topics(model: Transformer, features: DataFrame, k: int) -> DataFrame:
+    """Each row's most probable topic under ``model`` (lowest index on ties) and its probability.
 
     A work with no vocabulary term has a flat mixture: topic 0 with score ``1 / k``.
     """
-    mixed = tm.model.transform(tm.features).select("work_id", "year", vector_to_array("topicDistribution").alias("p"))
+    mixed = model.transform(features).select("work_id", "year", vector_to_array("topicDistribution").alias("p"))
     best = F.array_max("p")
     flat = F.coalesce(best, F.lit(0.0)) <= F.lit(0.0)
     return mixed.select(
         "work_id",
         "year",
         F.when(flat, F.lit(0)).otherwise(F.array_position("p", best) - 1).cast("int").alias("topic_id"),
-        F.when(flat, F.lit(1.0 / tm.k)).otherwise(best).cast("double").alias("topic_score"),
+        F.when(flat, F.lit(1.0 / k)).otherwise(best).cast("double").alias("topic_score"),
     )
 
 
+def assign_topics(tm: TopicModel, tokens: DataFrame) -> DataFrame:
+    """Each tokenized work's dominant topic and its probability (see ``dominant_topics``)."""
+    return dominant_topics(tm.model, tm.features, tm.k)
+
+
 def label_topics(terms: DataFrame, filler_words: list[str], min_length: int = 4, fallback: int = 3) -> DataFrame:
     """The topics table: filtered (term, weight) lists in rank order and a one-word label.
 

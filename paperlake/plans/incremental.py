@@ -9,8 +9,8 @@ keys, and replaces the affected works, author slots, authors, venues and
 citations.  The result equals a full rebuild over all rows, and merging the
 same rows twice changes nothing (their landings are no newer the second time).
 
-Every merge writes a new version of each table to a fresh folder rather than
-rewriting the one it reads.
+The tables are bucketed by their keys. A merge writes the buckets in which rows
+change and leaves the files of all others as they are.
 """
 
 from __future__ import annotations
@@ -24,8 +24,14 @@ from pyspark.sql import functions as F
 from paperlake.functions.columns import doi_key, name_key
 from paperlake.operators import etl
 from paperlake.schemas import NORMALIZED
+from paperlake.sources.bucketed import read_bucketed, update_bucketed
 
-STATE_TABLES = ["source_rows", "works", "slots", "authors", "venues", "citations"]
+#: Tables of the state and the key that each is bucketed by. What the others follow from is updated last,
+#: so that a merge that was stopped can be repeated.
+STATE_KEYS = {
+    "works": "work_id", "slots": "work_id", "authors": "author_id", "venues": "venue_id", "citations": "citing_work_id",
+    "source_rows": "source_id",
+}
 
 
 @dataclass
@@ -108,8 +114,16 @@ def initial_state(raw: dict[str, DataFrame]) -> State:
     )
 
 
-def merge(state: State, new_raw: dict[str, DataFrame]) -> State:
-    """Upsert newly landed records into ``state``; only affected keys are recomputed."""
+@dataclass
+class Change:
+    """New rows of a table, and the keys whose earlier rows they replace."""
+
+    removed: DataFrame
+    added: DataFrame
+
+
+def changes(state: State, new_raw: dict[str, DataFrame]) -> dict[str, Change]:
+    """What newly landed records change in each table of ``state``; only affected keys are recomputed."""
     new_rows = source_rows(etl.unify_sources(new_raw))
     old = state.source_rows
     touched = new_rows.select("source_id").distinct()
@@ -121,7 +135,8 @@ def merge(state: State, new_raw: dict[str, DataFrame]) -> State:
         "dkey_at": F.max("dkey_at").over(by_sid),
         "_r": F.row_number().over(latest),
     }).where("_r = 1").drop("_r")
-    rows = old.join(touched, "source_id", "left_anti").unionByName(merged).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = old.join(touched, "source_id", "left_anti").unionByName(merged)
 
     old_keys = old.join(touched, "source_id", "left_semi").select(_group_key().alias("gkey"))
     new_keys = merged.select(_group_key().alias("gkey"))
@@ -154,7 +169,6 @@ def merge(state: State, new_raw: dict[str, DataFrame]) -> State:
         slots.join(touched_authors, "author_id", "left_semi").groupBy("author_id").agg(best.alias("a"))
         .select("author_id", "a.name", "a.affiliation")
     )
-    authors = state.authors.join(touched_authors, "author_id", "left_anti").unionByName(redone_authors)
 
     touched_venues = (
         state.works.join(removed_ids, "work_id", "left_semi").select("venue_id")
@@ -163,14 +177,9 @@ def merge(state: State, new_raw: dict[str, DataFrame]) -> State:
         .distinct()
     )
     redone_venues = etl.build_venues(works.join(touched_venues, "venue_id", "left_semi"))
-    venues = state.venues.join(touched_venues, "venue_id", "left_anti").unionByName(redone_venues)
 
     survivors = works.select("work_id", "source_id")
     added_ids = added.select("work_id")
-    kept_edges = (
-        state.citations.join(removed_ids.withColumnRenamed("work_id", "citing_work_id"), "citing_work_id", "left_anti")
-        .join(removed_ids.withColumnRenamed("work_id", "cited_work_id"), "cited_work_id", "left_anti")
-    )
     from_added = _resolve(_refs(added), survivors)
     unchanged_refs = _refs(
         state.source_rows.join(state.works.select("work_id"), "work_id", "left_semi")
@@ -179,14 +188,44 @@ def merge(state: State, new_raw: dict[str, DataFrame]) -> State:
     to_added = _resolve(unchanged_refs, added.select("work_id", "source_id")).join(
         added_ids.withColumnRenamed("work_id", "citing_work_id"), "citing_work_id", "left_anti"
     )
-    citations = kept_edges.unionByName(from_added).unionByName(to_added).distinct()
-    return State(rows, works, slots, authors, venues, citations)
+    # Citations are replaced per citing work: of works that go, and of works that cite one that goes or comes.
+    cited = removed_ids.withColumnRenamed("work_id", "cited_work_id")
+    into_removed = state.citations.join(cited, "cited_work_id", "left_semi").select("citing_work_id")
+    citing = removed_ids.withColumnRenamed("work_id", "citing_work_id")
+    redone = into_removed.unionByName(to_added.select("citing_work_id")).distinct()
+    kept = (
+        state.citations.join(redone, "citing_work_id", "left_semi").join(citing, "citing_work_id", "left_anti")
+        .join(cited, "cited_work_id", "left_anti").select("citing_work_id", "cited_work_id")
+    )
+    return {
+        "works": Change(removed_ids, etl.build_works(added)),
+        "slots": Change(removed_ids, new_slots),
+        "authors": Change(touched_authors, redone_authors),
+        "venues": Change(touched_venues, redone_venues),
+        "citations": Change(citing.unionByName(redone), kept.unionByName(from_added).unionByName(to_added).distinct()),
+        "source_rows": Change(touched, merged),
+    }
+
+
+def merge(state: State, new_raw: dict[str, DataFrame]) -> State:
+    """``state`` with newly landed records merged in."""
+    return State(**{
+        name: getattr(state, name).join(change.removed.distinct(), STATE_KEYS[name], "left_anti").unionByName(change.added)
+        for name, change in changes(state, new_raw).items()
+    })
+
+
+def merge_stored(spark: SparkSession, path: str, new_raw: dict[str, DataFrame]) -> dict[str, list[int]]:
+    """Merge newly landed records into the stored state; returns the buckets written per table."""
+    due = changes(read_state(spark, path), new_raw)
+    return {name: update_bucketed(due[name].added, f"{path}/{name}", key, due[name].removed) for name, key in STATE_KEYS.items()}
 
 
 def write_state(state: State, out: str) -> None:
-    for name in STATE_TABLES:
-        getattr(state, name).write.mode("overwrite").parquet(f"{out}/{name}")
+    """Write a state to a new folder."""
+    for name, key in STATE_KEYS.items():
+        update_bucketed(getattr(state, name), f"{out}/{name}", key)
 
 
 def read_state(spark: SparkSession, path: str) -> State:
-    return State(**{name: spark.read.parquet(f"{path}/{name}") for name in STATE_TABLES})
+    return State(**{name: read_bucketed(spark, f"{path}/{name}") for name in STATE_KEYS})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paperlake.operators import etl, graph, people, rankings, related, selection, stats
 from paperlake.plans.etl_job import Curated, curate, refresh, run_etl
-from paperlake.session import scratch_path, stored
+from paperlake.session import scratch_path, shared_dir, stored
 from paperlake.sources.records import read_all_records, read_records, read_table
 
 
@@ -505,6 +505,22 @@ def leading_topics(spark: SparkSession, root: str) -> DataFrame:
     return trends.leading_topics(_trends(spark, root)[2], "share")
 
 
+def assign_new_works(spark: SparkSession, root: str) -> DataFrame:
+    """Topics of the works landed since the cut date, by a model of the earlier ones.
+
+    The model is kept below the shared folder under a name made from the earlier works and the word
+    lists, so another run over the same tables finds it.
+    """
+    from paperlake.plans.topic_updates import assign_new_works as assign
+
+    raw, words = read_all_records(spark, root), _word_lists(spark, root)
+    earlier = curate(_landed_before(raw, DEFAULT_CUT, True)).works
+    content = lambda df, *columns: df.agg(F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).cast("string")).first()[0]
+    name = F.sha2(F.lit(f"{content(earlier, 'work_id', 'abstract')} {content(words, 'list_name', 'word')}"), 256)
+    store = f"{shared_dir(spark)}/paperlake-topics-{spark.range(1).select(name).first()[0][:16]}"
+    return assign(earlier, curate(raw).works, words, store)
+
+
 def topic_coherence(spark: SparkSession, root: str) -> DataFrame:
     """How closely each topic's 15 top terms occur together in the abstracts."""
     from paperlake.operators import topic_quality
@@ -794,18 +810,18 @@ def harvest_stream_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_works_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Build state from rows landed before the cut date, merge the later rows, return merged works."""
-    from paperlake.plans.incremental import initial_state, merge, read_state, write_state
+    """Build state from rows landed before the cut date, merge the later rows into it, return merged works."""
+    from paperlake.plans.incremental import initial_state, merge_stored, read_state, write_state
     from paperlake.schemas import WORKS_COLUMNS
 
     raw = read_all_records(spark, root)
-    first, second = scratch_path(spark, "state"), scratch_path(spark, "state")
-    write_state(initial_state(_landed_before(raw, DEFAULT_CUT, True)), first)
-    write_state(merge(read_state(spark, first), _landed_before(raw, DEFAULT_CUT, False)), second)
-    return read_state(spark, second).works.select(*WORKS_COLUMNS)
+    path = scratch_path(spark, "state")
+    write_state(initial_state(_landed_before(raw, DEFAULT_CUT, True)), path)
+    merge_stored(spark, path, _landed_before(raw, DEFAULT_CUT, False))
+    return read_state(spark, path).works.select(*WORKS_COLUMNS)
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "etl", "graph", "rankings", "Curated", "curate", "run_etl",
-    "scratch_path", "read_all_records", "read_records", "read_table", "annotations", "selection", "stats",
+    "scratch_path", "shared_dir", "read_all_records", "read_records", "read_table", "annotations", "selection", "stats",
 }]

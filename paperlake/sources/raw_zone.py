@@ -9,6 +9,8 @@ exactly that batch's file.  Reads apply each source's fixed schema.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def committed_folders(spark: SparkSession, root: str, key: str) -> list[str]:
+    """The folders ``root/key=...`` whose write was finished."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{key}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
+def partition_name(value: str) -> str:
+    """A value as Spark writes it in the name of a partition folder."""
+    return re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
+
+
+def move_folder(spark: SparkSession, path: str, to: str) -> None:
+    """Move a folder, if it is there."""
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(to)
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(source):
+        files.mkdirs(target.getParent())
+        if not files.rename(source, target):
+            raise OSError(f"could not move {path} to {to}")
+
+
 def write_source(df: DataFrame, root: str, source: str) -> None:
     """Land one source's records; each (ingest date, batch) becomes one gzip NDJSON file.
 

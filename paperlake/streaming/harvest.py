@@ -5,17 +5,22 @@ job resumes where it left off and every trigger only sees pages not processed
 before.  Sinks are written per micro-batch (``foreachBatch``) into folders
 keyed by the batch id and overwritten on replay, which makes each trigger's
 output idempotent: a trigger re-run after a failure replaces, never doubles,
-its own output.
+its own output.  Which folder of the raw zone holds which batch is recorded in
+a manifest that is written after the folders.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paperlake.schemas import HARVEST_PAGE
 from paperlake.sources import payloads
-from paperlake.sources.raw_zone import path_exists, read_source, write_source
+from paperlake.session import stored
+from paperlake.sources.raw_zone import committed_folders, move_folder, partition_name, path_exists, read_source, write_source
 
 PARSERS = {
     "arxiv": (payloads.parse_arxiv_feed, "arxiv_id"),
@@ -37,69 +42,79 @@ def page_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def _best_landings(landings: DataFrame) -> DataFrame:
-    """Per (source, batch) the landing page: earliest fetched_at, then smallest page_id."""
-    w = Window.partitionBy("source", "batch_id").orderBy(F.col("fetched_at").asc(), F.col("page_id").asc())
-    return landings.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this landing run wrote itself (never a path it was given)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
-def _land_batch(
-    spark: SparkSession, pages: DataFrame, epoch_id: int, raw_root: str, state_root: str, written: dict
-) -> None:
+def _accept(pages: DataFrame, epoch_id: int, state_root: str) -> None:
+    """Part a trigger's pages into good ones and quarantined ones; a repeated trigger replaces its own files."""
     pages = pages.persist()
     rejected = payloads.rejected_pages(pages)
     rejected.write.mode("overwrite").parquet(f"{state_root}/quarantine/epoch={epoch_id}")
     good = pages.join(rejected.select("page_id"), "page_id", "left_anti")
-    good.select("source", "batch_id", "page_id", "fetched_at").write.mode("overwrite").parquet(
-        f"{state_root}/landings/epoch={epoch_id}"
-    )
-    best = _best_landings(spark.read.parquet(f"{state_root}/landings"))
-    winners = good.join(best.select("source", "batch_id", "page_id"), ["source", "batch_id", "page_id"], "left_semi")
-    stamp = winners.select(
-        "page_id",
-        F.date_format(utc("fetched_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("_ingested_at"),
-        F.col("source").alias("_source"),
-        F.col("batch_id").alias("_batch_id"),
-        F.to_date(utc("fetched_at")).alias("ingest_date"),
+    good.write.mode("overwrite").option("compression", "zstd").parquet(f"{state_root}/accepted/epoch={epoch_id}")
+    pages.unpersist()
+
+
+MANIFEST = "source string, batch_id string, page_id bigint, fetched_at timestamp, ingest_date date, epoch int"
+
+
+def read_manifest(spark: SparkSession, state_root: str) -> DataFrame:
+    """Where each batch lies: one row per (source, batch) with its landing page and the date of its folder.
+
+    Each landing run adds one version. Versions whose write didn't finish don't count.
+    """
+    versions = committed_folders(spark, f"{state_root}/manifest", "version")
+    if not versions:
+        return spark.createDataFrame([], MANIFEST + ", version int")
+    rows = spark.read.schema(MANIFEST + ", version int").option("basePath", f"{state_root}/manifest").parquet(*versions)
+    row = F.max_by(F.struct(*(c for c in rows.columns if c not in ("source", "batch_id"))), "version").alias("row")
+    return rows.groupBy("source", "batch_id").agg(row).select("source", "batch_id", "row.*")
+
+
+def publish(spark: SparkSession, raw_root: str, state_root: str) -> None:
+    """Write accepted pages that the raw zone lacks, and record in the manifest where each batch now lies.
+
+    A batch lands from its earliest page, then the one with the smallest id. If such a page arrives after
+    another has landed, the folder of that one moves to ``_superseded`` below the zone, where readers
+    don't look, and the earlier page takes its place. The manifest is written last, so a run that was
+    stopped anywhere is made up for by the next one, which finds the same pages due.
+    """
+    manifest = stored(read_manifest(spark, state_root))
+    done = manifest.agg(F.max("epoch").alias("epoch"), F.max("version").alias("version")).first()
+    pages = spark.read.schema(T.StructType([*HARVEST_PAGE.fields, T.StructField("epoch", T.IntegerType())])).parquet(f"{state_root}/accepted")
+    pages = pages.where(F.col("epoch") > (-1 if done["epoch"] is None else done["epoch"]))
+    latest = pages.agg(F.max("epoch").alias("epoch")).first()["epoch"]
+    first = pages.groupBy("source", "batch_id").agg(F.min(F.struct("fetched_at", "page_id")).alias("page"))
+    held = manifest.select("source", "batch_id", F.struct("fetched_at", "page_id").alias("held"), F.col("ingest_date").alias("held_date"))
+    due = stored(
+        first.join(held, ["source", "batch_id"], "left").where("held is null or page < held")
+        .select("source", "batch_id", "page.*", F.to_date(utc("page.fetched_at")).alias("ingest_date"), F.lit(latest).cast("int").alias("epoch"), "held_date")
     )
-    # One row per landing page of this trigger: which batch folders this run now owns.
-    landed = stamp.select("_source", "_batch_id", "ingest_date").distinct().collect()
+    for row in due.where("held_date is not null").toLocalIterator():
+        place = f"{row['source']}/ingest_date={row['held_date']}/batch={partition_name(row['batch_id'])}"
+        move_folder(spark, f"{raw_root}/{place}", f"{raw_root}/_superseded/{place}/{uuid.uuid4().hex}")
+    landing = pages.join(due.select("page_id", "ingest_date"), "page_id")
     for source, (parse, _) in PARSERS.items():
-        records = parse(winners).join(stamp.where(F.col("_source") == source), "page_id").drop("page_id")
-        write_source(records, raw_root, source)
-    for row in landed:
-        key = (row["_source"], row["_batch_id"])
-        folder = f"{raw_root}/{row['_source']}/ingest_date={row['ingest_date']}/batch={row['_batch_id']}"
-        earlier = written.get(key)
-        if earlier is not None and earlier != folder:
-            _remove_own(spark, earlier)
-        written[key] = folder
-    pages.unpersist()
+        own = landing.where(F.col("source") == source)
+        stamp = own.select(
+            "page_id", F.date_format(utc("fetched_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("_ingested_at"),
+            F.col("source").alias("_source"), F.col("batch_id").alias("_batch_id"), "ingest_date",
+        )
+        write_source(parse(own).join(stamp, "page_id").drop("page_id"), raw_root, source)
+    version = 0 if done["version"] is None else done["version"] + 1
+    due.drop("held_date").write.mode("overwrite").parquet(f"{state_root}/manifest/version={version}")
 
 
 def landed_records(spark: SparkSession, raw_root: str, state_root: str) -> DataFrame:
     """One row per landed record: source, batch, landing page, native id, ingest date."""
-    best = _best_landings(spark.read.parquet(f"{state_root}/landings")).select(
-        "source", "batch_id", "page_id", F.to_date(utc("fetched_at")).alias("ingest_date")
-    )
+    pages = read_manifest(spark, state_root).select("source", "batch_id", "page_id", "ingest_date")
     parts = []
     for source, (_, id_col) in PARSERS.items():
         recs = read_source(spark, raw_root, source).select(
-            F.lit(source).alias("source"), F.col("batch").alias("batch_id"), F.col(id_col).alias("native_id"),
-            "ingest_date",
+            F.lit(source).alias("source"), F.col("batch").alias("batch_id"), F.col(id_col).alias("native_id"), "ingest_date",
         )
         parts.append(recs)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.where(F.col("native_id").isNotNull()).join(best, ["source", "batch_id", "ingest_date"]).select(
+    return out.where(F.col("native_id").isNotNull()).join(pages, ["source", "batch_id", "ingest_date"]).select(
         "source", "batch_id", "page_id", "native_id", "ingest_date"
     )
 
@@ -115,25 +130,21 @@ def harvest_incremental_landing(
 ) -> DataFrame:
     """Land every harvested page once into the raw zone, resuming from ``checkpoint``.
 
-    Failed and malformed pages are quarantined.  A (source, batch) lands from
-    its earliest successful page (then smallest page id); a later trigger that
-    brings an earlier page for a landed batch rewrites that batch's file, so the
-    landed set does not depend on how the stream was split into triggers.  If
-    the earlier page falls on another date, the folder this run wrote for the
-    batch is removed; folders from earlier runs are left alone and hidden from
-    the returned rows by the landing state.
+    The stream accepts or quarantines pages; failed and malformed ones never land. When it has caught up,
+    the accepted pages are published (see ``publish``). The zone so holds each (source, batch) once,
+    however the pages were split into triggers and runs, and wherever a run was stopped.
     """
     stream = page_stream(spark, pages_folder, file_glob, files_per_trigger)
-    written: dict = {}
     query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: _land_batch(spark, df, epoch, raw_root, state_root, written))
+        stream.writeStream.foreachBatch(lambda df, epoch: _accept(df, epoch, state_root))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not path_exists(spark, f"{state_root}/landings"):
+    if not path_exists(spark, f"{state_root}/accepted"):
         return spark.createDataFrame([], "source string, batch_id string, page_id bigint, native_id string, ingest_date date")
+    publish(spark, raw_root, state_root)
     return landed_records(spark, raw_root, state_root)
 
 

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from paperlake.schemas import SOURCES
@@ -66,6 +67,70 @@ def test_landing_is_the_same_in_one_or_many_triggers(spark, data_dir, tmp_path):
         assert folders.where("dates > 1").count() == 0
 
 
+def _pages_with_an_earlier_fetch(data_dir, tmp_path):
+    """Real pages as one file, and one of them fetched a day earlier (made up) with another batch's payload as a second file."""
+    import datetime as dt
+
+    import pyarrow.parquet as pq
+
+    pages = pq.read_table(os.path.join(data_dir, "sf0.01", "harvest_pages.parquet")).to_pylist()
+    schema = pq.read_schema(os.path.join(data_dir, "sf0.01", "harvest_pages.parquet"))
+    good = [p for p in pages if p["source"] == "arxiv" and p["http_status"] == 200 and p["payload"].rstrip().endswith("</feed>")]
+    earlier = {**good[0], "page_id": -1, "fetched_at": min(p["fetched_at"] for p in pages) - dt.timedelta(days=1), "payload": good[-1]["payload"]}
+    import pyarrow as pa
+
+    (tmp_path / "pages").mkdir()
+    return lambda name, own: pq.write_table(pa.Table.from_pylist(own, schema), str(tmp_path / "pages" / name)), pages, earlier
+
+
+def _batch_folders(zone, batch):
+    return [str(p.relative_to(zone)) for p in zone.glob("arxiv/*/batch=*") if p.name == f"batch={batch}"]
+
+
+def test_restart_with_an_earlier_page_leaves_one_copy(spark, data_dir, tmp_path, monkeypatch):
+    from paperlake.streaming import harvest
+
+    write, pages, earlier = _pages_with_an_earlier_fetch(data_dir, tmp_path)
+    args = (spark, str(tmp_path / "pages"), str(tmp_path / "raw"), str(tmp_path / "state"), str(tmp_path / "cp"))
+    write("a.parquet", pages)
+    own = (F.col("source") == "arxiv") & (F.col("batch_id") == earlier["batch_id"])
+    before = harvest_incremental_landing(*args).where(own).collect()
+    old = _batch_folders(tmp_path / "raw", earlier["batch_id"])
+    assert len(old) == 1 and -1 not in {r.page_id for r in before}
+
+    write("b.parquet", [earlier])
+    # The next run stops after its first folders are written, and the one after that makes up for it.
+    landed, real = [], harvest.write_source
+
+    def stops(*given):
+        if landed:
+            raise RuntimeError("stopped")
+        landed.append(given[2])
+        real(*given)
+
+    monkeypatch.setattr(harvest, "write_source", stops)
+    with pytest.raises(RuntimeError):
+        harvest_incremental_landing(*args)
+    monkeypatch.setattr(harvest, "write_source", real)
+    after = harvest_incremental_landing(*args)
+    new = _batch_folders(tmp_path / "raw", earlier["batch_id"])
+    assert len(new) == 1 and new != old
+    assert {r.page_id for r in after.where(own).collect()} == {-1}
+
+    once = harvest_incremental_landing(spark, str(tmp_path / "pages"), str(tmp_path / "raw1"), str(tmp_path / "state1"), str(tmp_path / "cp1"))
+    assert spark_rows(after) == spark_rows(once)
+    folders = lambda zone: sorted(str(p.relative_to(zone)) for p in zone.glob("[!_]*/*/batch=*"))
+    assert folders(tmp_path / "raw") == folders(tmp_path / "raw1")
+
+
+def test_partition_names_are_spelt_as_spark_does(spark, tmp_path):
+    from paperlake.sources.raw_zone import partition_name
+
+    value = 'a:b/c d%e"f#[g]^h=i'
+    spark.createDataFrame([(1, value)], "n int, part string").write.partitionBy("part").json(str(tmp_path / "t"))
+    assert (tmp_path / "t" / f"part={partition_name(value)}").is_dir()
+
+
 def test_monitor_matches_batch_aggregate(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.01")
     got = harvest_stream_monitor(spark, folder, str(tmp_path / "out"), str(tmp_path / "cp"),
