@@ -17,13 +17,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paperlake.functions.columns import doi_key, name_key
 from paperlake.operators import etl
 from paperlake.schemas import NORMALIZED
+from paperlake.session import stored
 from paperlake.sources.bucketed import read_bucketed, update_bucketed
 
 #: Tables of the state and the key that each is bucketed by. What the others follow from is updated last,
@@ -101,8 +101,8 @@ def _refs(records: DataFrame) -> DataFrame:
 
 def initial_state(raw: dict[str, DataFrame]) -> State:
     """The state of a full build over ``raw``."""
-    rows = source_rows(etl.unify_sources(raw)).persist(StorageLevel.MEMORY_AND_DISK)
-    survivors = _records(_survivors(rows))
+    rows = stored(source_rows(etl.unify_sources(raw)))
+    survivors = stored(_records(_survivors(rows)))
     works = etl.build_works(survivors)
     return State(
         source_rows=rows,
@@ -135,29 +135,27 @@ def changes(state: State, new_raw: dict[str, DataFrame]) -> dict[str, Change]:
         "dkey_at": F.max("dkey_at").over(by_sid),
         "_r": F.row_number().over(latest),
     }).where("_r = 1").drop("_r")
-    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+    merged = stored(merged)
     rows = old.join(touched, "source_id", "left_anti").unionByName(merged)
 
     old_keys = old.join(touched, "source_id", "left_semi").select(_group_key().alias("gkey"))
     new_keys = merged.select(_group_key().alias("gkey"))
     affected = old_keys.unionByName(new_keys).distinct()
-    added = _records(_survivors(rows.withColumn("gkey", _group_key()).join(affected, "gkey", "left_semi").drop("gkey")))
-    added = added.persist(StorageLevel.MEMORY_AND_DISK)
+    added = stored(_records(_survivors(rows.withColumn("gkey", _group_key()).join(affected, "gkey", "left_semi").drop("gkey"))))
     old_gkeys = old.select("source_id", _group_key().alias("gkey"))
-    removed_ids = (
+    removed_ids = stored(
         state.works.select("work_id", "source_id")
         .join(old_gkeys, "source_id")
         .join(affected, "gkey", "left_semi")
         .select("work_id")
         .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
     works = state.works.join(removed_ids, "work_id", "left_anti").unionByName(etl.build_works(added))
 
     new_slots = etl.author_slots(added)
     slots = state.slots.join(removed_ids, "work_id", "left_anti").unionByName(new_slots)
-    touched_authors = (
+    touched_authors = stored(
         state.slots.join(removed_ids, "work_id", "left_semi").select("author_id")
         .unionByName(new_slots.select("author_id"))
         .distinct()
