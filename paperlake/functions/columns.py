@@ -40,10 +40,10 @@ def blank_to_null(c: str | Column) -> Column:
 
 
 def doi_key(c: str | Column) -> Column:
-    """Normalised DOI: lower-cased, resolver prefix removed; blank DOIs are null."""
+    """Normalised DOI: lower-cased, resolver prefix removed; null where nothing but blanks is left."""
     c = col_of(c)
     key = F.regexp_replace(F.lower(c), r"^https?://doi\.org/", "")
-    return F.when(space_trim(c) != F.lit(""), key)
+    return F.when(space_trim(key) != F.lit(""), key)
 
 
 def iso_date(c: str | Column, bare_year: bool = False) -> Column:

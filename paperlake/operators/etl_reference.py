@@ -58,7 +58,8 @@ WITH unified AS (
   )
 ),
 keyed AS (
-  SELECT *, CASE WHEN trim(doi) <> '' THEN regexp_replace(lower(doi), '^https?://doi\\.org/', '') END AS dkey
+  SELECT *, CASE WHEN trim(regexp_replace(lower(doi), '^https?://doi\\.org/', '')) <> ''
+    THEN regexp_replace(lower(doi), '^https?://doi\\.org/', '') END AS dkey
   FROM unified
 ),
 sid_key AS (

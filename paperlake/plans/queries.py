@@ -607,18 +607,27 @@ def build_postings(spark: SparkSession, root: str) -> DataFrame:
     return write_index(spark, built, scratch_path(spark, "search-index")).index.postings
 
 
+def _text_index(spark: SparkSession, root: str):
+    """The index for scoring alone, which reads neither metrics nor authors."""
+    from paperlake.operators import search, text
+
+    stop = text.word_list(_word_lists(spark, root), "stop")
+    texts = search.titled(corpus(spark, root).works).select("work_id", *search.FIELDS)
+    return search.index_of(stored(search.build_postings(texts, stop)), stored), stop
+
+
 def search_ranked(spark: SparkSession, root: str) -> DataFrame:
     from paperlake.operators import search
 
-    built, stop = _built_index(spark, root)
-    return search.search_ranked(built.index, _search_requests(spark, root), stop)
+    index, stop = _text_index(spark, root)
+    return search.search_ranked(index, _search_requests(spark, root), stop)
 
 
 def search_fuzzy(spark: SparkSession, root: str) -> DataFrame:
     from paperlake.operators import search
 
-    built, stop = _built_index(spark, root)
-    return search.search_fuzzy(built.index, _search_requests(spark, root), stop)
+    index, stop = _text_index(spark, root)
+    return search.search_fuzzy(index, _search_requests(spark, root), stop)
 
 
 def _all_hits(spark: SparkSession, root: str):

@@ -118,3 +118,19 @@ def test_mistyped_fields_cost_only_themselves(spark):
     assert (two.title, two.is_oa, two.referenced_works, two.concepts[0].id, two.concepts[0].level) == ("7", True, None, "C", None)
     report = {r.source: tuple(r)[1:] for r in payloads.parse_report(pages).collect()}
     assert report == {"arxiv": (1, 1, 0, 0, 0, 0), "openalex": (2, 0, 1, 3, 2, 1), "pubmed": (1, 0, 0, 2, 1, 1)}
+
+
+def test_character_data_sections_keep_their_text(spark):
+    page = ATOM.replace("Sum  ", "<![CDATA[for a <b>bold</b> x<y, z>0 &amp; ]]>&lt;<![CDATA[]]>end")
+    assert page != ATOM
+    rows = payloads.parse_arxiv_feed(_pages(spark, [(1, "arxiv", "b", 200, page), (2, "arxiv", "c", 200, ATOM.replace("Sum  ", "<![CDATA[open"))])).collect()
+    assert {r.abstract for r in rows if r.page_id == 1} >= {"for a <b>bold</b> x<y, z>0 &amp; <end"}
+    assert not [r for r in rows if r.page_id == 2]
+
+
+def test_a_bare_resolver_address_is_no_doi(spark):
+    from paperlake.functions.columns import doi_key
+
+    dois = [("https://doi.org/",), ("http://doi.org/  ",), ("HTTPS://doi.org/10.1/A",), (" ",), (None,)]
+    got = spark.createDataFrame(dois, "doi string").select(doi_key("doi").alias("k")).collect()
+    assert [r.k for r in got] == [None, None, "10.1/a", None, None]
