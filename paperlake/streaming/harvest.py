@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,18 +148,31 @@ def harvest_incremental_landing(
     return landed_records(spark, raw_root, state_root)
 
 
-MONITOR_KEY = ["source", "window_start"]
+MONITOR = (
+    "source string, window_start timestamp, window_end timestamp, pages bigint, failed bigint, bytes bigint, retried bigint"
+)
 
 
-def _monitor_batch(updated: DataFrame, epoch_id: int, out: str) -> None:
-    updated.withColumn("_epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
-
+def page_volume(pages: DataFrame, first_fetches: DataFrame) -> DataFrame:
+    """Pages, failures, payload bytes and retried pages per source and hour of fetching.
 
-def monitor_result(spark: SparkSession, out: str) -> DataFrame:
-    """The monitor table: per (source, window) the row from the latest trigger that updated it."""
-    rows = spark.read.parquet(out)
-    w = Window.partitionBy(*MONITOR_KEY).orderBy(F.col("_epoch").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "_epoch", "epoch")
+    A page is a retry if ``first_fetches`` has an earlier fetch of its (source, batch).
+    """
+    return (
+        pages.join(first_fetches, ["source", "batch_id"], "left")
+        .groupBy("source", F.window("fetched_at", "1 hour").alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("pages"),
+            F.count_if(F.col("http_status") != 200).alias("failed"),
+            F.sum(F.octet_length("payload")).alias("bytes"),
+            F.count_if(F.col("fetched_at") > F.col("first_fetch")).alias("retried"),
+        )
+        .select(
+            "source", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+            F.col("pages").cast("bigint"), F.col("failed").cast("bigint"),
+            F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"), F.col("retried").cast("bigint"),
+        )
+    )
 
 
 def harvest_stream_monitor(
@@ -171,45 +184,21 @@ def harvest_stream_monitor(
     files_per_trigger: int | None = None,
     lateness: str = "7 days",
 ) -> DataFrame:
-    """Pages, failures, payload bytes and retried pages per source and hour of fetching.
+    """Page volume per source and hour of fetching (see ``page_volume``), finished windows and open ones.
 
-    An event-time aggregation with a seven-day watermark on ``fetched_at``: pages
-    up to seven days behind the newest one seen still count in their own window;
-    older ones are dropped.  Each trigger writes the windows it changed (update
-    mode) and the table keeps the latest version of each window, so the final
-    table equals the batch aggregate over all accepted pages.  Whether a page is
-    a retry is looked up against the earliest fetch of its (source, batch) in the
-    page table (a stream-static join).
+    A window is finished when the newest page is ``lateness`` past its end; it is then appended to the
+    table in ``out``, once, and pages that come even later are dropped. Windows that are still open are
+    counted from the pages themselves, of which only the newest are read.
     """
     static = spark.read.schema(HARVEST_PAGE).option("pathGlobFilter", file_glob).parquet(pages_folder)
     first = static.groupBy("source", "batch_id").agg(F.min("fetched_at").alias("first_fetch"))
     stream = page_stream(spark, pages_folder, file_glob, files_per_trigger).withWatermark("fetched_at", lateness)
-    agg = (
-        stream.join(first, ["source", "batch_id"], "left")
-        .groupBy("source", F.window("fetched_at", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("pages"),
-            F.count_if(F.col("http_status") != 200).alias("failed"),
-            F.sum(F.octet_length("payload")).alias("bytes"),
-            F.count_if(F.col("fetched_at") > F.col("first_fetch")).alias("retried"),
-        )
-        .select(
-            "source", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            F.col("pages").cast("bigint"), F.col("failed").cast("bigint"),
-            F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"), F.col("retried").cast("bigint"),
-        )
-    )
     query = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(lambda df, epoch: _monitor_batch(df, epoch, out))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+        page_volume(stream, first).writeStream.outputMode("append").format("parquet")
+        .option("path", out).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    if not path_exists(spark, out):
-        return spark.createDataFrame(
-            [], "source string, window_start timestamp, window_end timestamp, pages bigint, failed bigint, "
-                "bytes bigint, retried bigint"
-        )
-    return monitor_result(spark, out)
+    finished = spark.read.schema(MONITOR).parquet(out)
+    # One watermark holds for all sources, so every open window begins after the last finished one.
+    last = finished.agg(F.max("window_end").alias("end")).first()["end"]
+    return finished.unionByName(page_volume(static if last is None else static.where(F.col("fetched_at") >= F.lit(last)), first))

@@ -147,6 +147,26 @@ def test_monitor_matches_batch_aggregate(spark, data_dir, tmp_path):
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_finished_windows_are_written_once(spark, tmp_path):
+    """Made-up pages over a month, one file per trigger, and a second run with later ones."""
+    import datetime as dt
+
+    from paperlake.schemas import HARVEST_PAGE
+
+    def write(days):
+        rows = [(d * 10 + k, "arxiv", f"b{d}", "*", dt.datetime(2026, 1, 1, k) + dt.timedelta(days=d), 200 if k else 500, "é") for d in days for k in range(3)]
+        spark.createDataFrame(rows, HARVEST_PAGE).coalesce(1).write.mode("append").parquet(str(tmp_path / "pages"))
+
+    args = (spark, str(tmp_path / "pages"), str(tmp_path / "out"), str(tmp_path / "cp"))
+    for days in (range(0, 10), range(8, 20), range(20, 30)):
+        write(days)
+        got = harvest_stream_monitor(*args, files_per_trigger=1).collect()
+        assert len({r.window_start for r in got}) == len(got) == 3 * (max(days) + 1)
+        finished = spark.read.parquet(str(tmp_path / "out")).collect()
+        assert len({r.window_start for r in finished}) == len(finished) and len(finished) >= 3 * (max(days) - 8)
+    assert {(r.pages, r.failed, r.retried) for r in got if r.window_start.day in (9, 10)} == {(2, 2, 0), (2, 0, 2)}
+
+
 def test_load_tables_registers_written_tables(spark, data_dir, tmp_path):
     from paperlake.plans.etl_job import run_etl
     from paperlake.sources.records import load_tables
