@@ -664,10 +664,11 @@ def suggest_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_substring(spark: SparkSession, root: str) -> DataFrame:
-    from paperlake.operators import search
+    from paperlake.operators import search, text_blocks
 
-    c = corpus(spark, root)
-    return search.search_substring(c.works, None, _search_requests(spark, root))
+    works = corpus(spark, root).works
+    blocks = text_blocks.write_text_blocks(works, scratch_path(spark, "text-blocks"))
+    return search.search_substring(works, _search_requests(spark, root), blocks)
 
 
 def rebuild_search_index(spark: SparkSession, root: str) -> DataFrame:
