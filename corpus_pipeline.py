@@ -3,6 +3,9 @@
 Every stage takes the session, the documents that the stage before left, and the folder of the
 other tables. All but the last return the columns of ``documents``; the last returns one row for
 each use of a document, in training order.
+
+Documents are dropped by their ``doc_id``, so rows that share one stay or go together, and rows
+without one stay. Null and empty texts, ties and empty tables are treated as the operators say.
 """
 
 from __future__ import annotations
@@ -48,10 +51,21 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return without(docs, contaminated(docs, table(spark, sf_dir, "benchmark")))
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, with as many underscores as it takes to differ from the ``taken`` ones in any case."""
+    while name.lower() in {t.lower() for t in taken}:
+        name += "_"
+    return name
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in training order, each as often as its source's weight asks for."""
-    uses = place_documents(docs, curriculum(docs), carry=True).select("document", F.posexplode("positions").alias("use", "position"))
-    return uses.select("document.*", "use", "position").orderBy("position", "doc_id")
+    """Put the documents in training order, each as often as its source's weight asks for.
+
+    Adds the number of the ``use`` and its ``position``; columns of these names keep theirs, and the new ones get an underscore.
+    """
+    use, position = (free_name(name, docs.columns) for name in ("use", "position"))
+    uses = place_documents(docs, curriculum(docs), carry=True).select("document", F.posexplode("positions").alias(use, position))
+    return uses.select("document.*", use, position).orderBy(position, "doc_id")
 
 
 STAGES = [
@@ -70,4 +84,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         path = scratch_path(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    # Files are read back in another order than they were written in.
+    return docs.orderBy(docs.columns[-1], "doc_id")

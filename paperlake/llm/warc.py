@@ -28,6 +28,8 @@ DICTIONARY_BYTES = 64 * 1024
 SAMPLE_RECORDS, SAMPLE_BYTES = 500, 16 * 1024
 FILE_BYTES = 16 << 20
 BROADCAST_ROWS = 2_000_000
+#: Says that line breaks and percent signs of the address are escaped; other addresses are written as they are.
+ESCAPED = "X-Escaped-Target-URI"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
@@ -42,8 +44,10 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:x-page:{'' if page_id is None else page_id}>", f"WARC-Date: {date}"]
-    if url is not None:
-        head.append("WARC-Target-URI: " + url.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A"))
+    if url is not None and ("\r" in url or "\n" in url):
+        head += ["WARC-Target-URI: " + url.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A"), f"{ESCAPED}: yes"]
+    elif url is not None:
+        head.append("WARC-Target-URI: " + url)
     if refers_to is not None:
         head += [f"WARC-Refers-To: <urn:x-page:{refers_to}>", f"WARC-Profile: {REVISIT_PROFILE}"]
     head += [f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
@@ -107,7 +111,10 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, file_bytes
     rows = plain.join(F.broadcast(revisits) if few else revisits, "page_id", "left").select("page_id", "url", "html", "refers_to")
 
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    sample = plain.select("page_id", "url", F.substring("html", 1, SAMPLE_BYTES).alias("html")).orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_RECORDS).collect()
+    # Ids are chosen first, so that no other page is sent to the driver.
+    ids = plain.select("page_id").where("page_id is not null").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_RECORDS).collect()
+    chosen = plain.where(F.col("page_id").isin([r.page_id for r in ids])).select("page_id", "url", F.substring("html", 1, SAMPLE_BYTES).alias("html"))
+    sample = chosen.limit(SAMPLE_RECORDS).collect()
     dictionary = build_dictionary([record(r.page_id, r.url, r.html.encode(), None, date) for r in sample])
     _file_system(folder)[0].create_dir(_file_system(folder)[1])
     return stored(rows.mapInArrow(_write(folder, dictionary, date, file_bytes), "name string, records long"))
@@ -143,8 +150,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if whole and (payload_digest(payload) != digest or len(payload) != full):
                     raise ValueError(f"the payload of {head['WARC-Record-ID']} is damaged")
                 url = head.get("WARC-Target-URI")
+                if ESCAPED in head:
+                    url = url.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
                 rows.append({
-                    "page_id": page(head["WARC-Record-ID"]), "url": url and url.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%"),
+                    "page_id": page(head["WARC-Record-ID"]), "url": url,
                     "record_type": head["WARC-Type"], "refers_to": page(head.get("WARC-Refers-To")), "payload_bytes": full, "payload_digest": digest, "payload": payload if whole else None,
                 })
                 if len(rows) == 500:

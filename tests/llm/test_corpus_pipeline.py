@@ -11,5 +11,16 @@ def test_stages_keep_clean_documents_once(spark, data_dir):
         assert before * 0.5 < docs.count() <= before
     assert docs.count() < before
     mixed = corpus_pipeline.run(spark, folder)
+    positions = [r.position for r in mixed.select("position").collect()]
+    assert positions == sorted(positions) and positions[0] < 0.01
     assert {r.doc_id for r in mixed.select("doc_id").collect()} <= {r.doc_id for r in docs.select("doc_id").collect()}
     assert mixed.groupBy("doc_id").count().agg({"count": "max"}).first()[0] <= 3
+
+
+def test_mix_keeps_columns_with_names_of_its_own(spark):
+    rows = [(i, f"s{i % 2}", "a few words", -i, "u") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, Position long, use string")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == [*docs.columns, "use_", "position_"]
+    assert all(r.Position == -r.doc_id and 0 <= r.position_ <= 1 for r in mixed.collect())
+    assert corpus_pipeline.mix(spark, docs.limit(0), "").count() == 0

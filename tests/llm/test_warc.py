@@ -30,3 +30,9 @@ def test_archives_round_trip(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(spark, str(tmp_path), write_archives(pages, str(tmp_path))).count() == 0
+
+
+def test_addresses_are_written_as_they_are():
+    from paperlake.llm.warc import record
+
+    assert b"WARC-Target-URI: http://h/a%20b?c=%25\r\n" in record(1, "http://h/a%20b?c=%25", b"x", None, "2026-01-01T00:00:00Z")
