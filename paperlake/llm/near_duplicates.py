@@ -3,10 +3,12 @@
 Each text's signature holds ``chunks * width`` MinHash values of ``BITS`` bits. The signature is
 split into chunks, and each chunk is indexed once for every value that may differ, with that value
 left out. By the pigeonhole principle two signatures that differ in fewer than ``2 * chunks``
-values agree on such a key, so every pair below that distance meets. The pairs that meet form candidate clusters,
-and inside each cluster the links are decided on the full shingle sets.
+values agree on such a key, so every pair below that distance meets. Unlike texts can share a key
+too, so texts that meet are compared by a second sketch, the smallest hashes of their shingle sets.
+Only pairs that may be similar form candidate clusters, and inside each cluster the links are
+decided on the full shingle sets.
 
-Texts with equal shingle sets are collapsed first, so copies cost one row each. A cluster that is
+Texts with equal shingle sets are collapsed first, so copies cost one row each. A group that is
 too large for one task is dealt out in pairs of blocks, and a task returns a spanning forest, not
 all its links.
 """
@@ -14,11 +16,12 @@ all its links.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.llm.shingles import BASE, mix, shingle_sets
@@ -28,10 +31,14 @@ from paperlake.session import stored
 BITS = 16
 CHUNKS, WIDTH = 8, 5
 BLOCK_SHINGLES = 2_000_000
+#: Smallest shingle hashes kept of each text, and texts of one key that a task compares by them.
+SKETCH = 128
+BLOCK_SKETCHES = 2_000
 #: Members of candidate clusters (two numbers each) that every executor may hold; beyond it, texts are shuffled to them.
 BROADCAST_ROWS = 2_000_000
 
-_SKETCH = "doc_id long, n_shingles long, shingle_set binary, keys array<long>"
+_ROW = "doc_id long, n_shingles long, shingle_set binary, keys array<long>, smallest array<int>"
+_LINK = "a long, b long"
 
 
 def signature_keys(hashes: np.ndarray, bounds: np.ndarray, chunks: int = CHUNKS, width: int = WIDTH) -> np.ndarray:
@@ -61,73 +68,159 @@ def _sketches(size: int):
                 full = np.flatnonzero(counts)
                 keys = signature_keys(hashes, np.append(bounds[full], bounds[-1])) if len(full) else np.zeros((0, CHUNKS * WIDTH), np.uint64)
                 offsets = np.concatenate([[0], np.cumsum(np.where(counts > 0, CHUNKS * WIDTH, 0))])
+                kept = np.minimum(counts, SKETCH)
+                starts = np.concatenate([[0], np.cumsum(kept)])
+                smallest = hashes[np.repeat(bounds[:-1] - starts[:-1], kept) + np.arange(starts[-1])] >> np.uint64(33)
                 data = memoryview(np.ascontiguousarray(hashes)).cast("B")
                 yield pa.RecordBatch.from_arrays([
                     ids.slice(first, len(counts)),
                     pa.array(counts.astype(np.int64)),
                     pa.array([hashlib.blake2b(data[8 * a:8 * b], digest_size=16).digest() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(keys.ravel().view(np.int64))),
-                ], ["doc_id", "n_shingles", "shingle_set", "keys"])
+                    pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(smallest.astype(np.int32))),
+                ], ["doc_id", "n_shingles", "shingle_set", "keys", "smallest"])
     return run
 
 
+def spanning_roots(n: int, linked: Callable[[int], np.ndarray], centre: int) -> np.ndarray:
+    """The smallest index linked to each of ``n`` items, directly or through others.
+
+    ``linked(i)`` marks the items that item i links to, itself included. Items that already share a
+    component with ``centre`` are not compared again among themselves, which changes no component.
+    """
+    root = np.arange(n)
+    for i in sorted(range(n), key=lambda i: i != centre):
+        if i == centre or root[i] != root[centre]:
+            joined = np.unique(root[linked(i)])
+            root[np.isin(root, joined)] = joined[0]
+    return root
+
+
 def spanning_links(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
-    """For sorted shingle sets laid end to end: the smallest index linked to each, directly or through others.
+    """For shingle sets laid end to end: the smallest index linked to each, directly or through others.
 
-    Sets link when 100 * intersection >= percent * union. Sets that already share a component with
-    the largest one are not compared again among themselves, which changes no component.
+    Sets link when 100 * intersection >= percent * union.
     """
     sizes = np.diff(bounds)
-    n = len(sizes)
-    root = np.arange(n)
-    if n < 2:
-        return root
+    if len(sizes) < 2:
+        return np.arange(len(sizes))
     values, at = np.unique(hashes, return_inverse=True)
-    frequency = np.bincount(at)
     mark = np.zeros(len(values), dtype=np.int64)
 
-    def compare(i: int) -> None:
+    def linked(i: int) -> np.ndarray:
         own = at[bounds[i]:bounds[i + 1]]
         mark[own] = 1
         common = np.add.reduceat(mark[at], bounds[:-1])
         mark[own] = 0
-        linked = np.unique(root[100 * common >= percent * (sizes + sizes[i] - common)])
-        root[np.isin(root, linked)] = linked[0]
-
-    centre = int(np.argmax(np.add.reduceat(frequency[at], bounds[:-1]) / sizes))
-    compare(centre)
-    for i in range(n):
-        if i != centre and root[i] != root[centre]:
-            compare(i)
-    return root
+        return 100 * common >= percent * (sizes + sizes[i] - common)
 
+    return spanning_roots(len(sizes), linked, int(np.argmax(np.add.reduceat(np.bincount(at)[at], bounds[:-1]) / sizes)))
 
-def _confirm(size: int, percent: int):
-    def links(ids: list[int], texts: list[str]) -> pa.RecordBatch:
+
+def least_share(percent: int) -> float:
+    """The share of common hashes in two sketches that texts of ``percent`` similarity stay below once in a million times."""
+    p = percent / 100
+    return p - 5 * math.sqrt(p * (1 - p) / SKETCH)
+
+
+def may_be_similar(a: Column, b: Column, share: float) -> Column:
+    """Whether two sketches have at least ``share`` of their hashes in common, up to where both are complete."""
+    last = lambda x: F.when(F.size(x) >= SKETCH, F.element_at(x, -1)).otherwise((1 << 31) - 1)
+    known = lambda x: F.size(F.filter(x, lambda v: v <= F.least(last(a), last(b))))
+    common = F.size(F.array_intersect(a, b))
+    return common >= share * (known(a) + known(b) - common)
+
+
+def sketch_links(sketches: list[np.ndarray], share: float) -> np.ndarray:
+    """As ``spanning_links``, for sketches that ``may_be_similar``."""
+    sizes = np.array([len(s) for s in sketches])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    values = np.concatenate(sketches)
+    last = np.where(sizes >= SKETCH, values[bounds[1:] - 1], (1 << 31) - 1)
+
+    def linked(i: int) -> np.ndarray:
+        own = sketches[i]
+        at = np.minimum(np.searchsorted(own, values), len(own) - 1)
+        common = np.add.reduceat((own[at] == values).astype(np.int64), bounds[:-1])
+        known = np.add.reduceat((values <= last[i]).astype(np.int64), bounds[:-1]) + np.searchsorted(own, last, side="right")
+        near = common >= share * (known - common)
+        near[i] = True
+        return near
+
+    return spanning_roots(len(sketches), linked, 0)
+
+
+def _by_task(roots: Callable[[list], np.ndarray]):
+    """Links of each task's rows (task, doc_id, value), which lie together; ``roots`` gets the values by ascending doc_id."""
+    def links(ids: list[int], values: list) -> pa.RecordBatch:
         order = np.argsort(np.array(ids), kind="stable")
         ids = np.array(ids)[order]
-        parts = list(shingle_sets(pa.array([texts[i] for i in order], pa.large_string()), size))
-        hashes = np.concatenate([h for _, h, _ in parts])
-        bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, _, b in parts]))])
-        root = spanning_links(hashes, bounds, percent)
+        root = roots([values[i] for i in order])
         other = np.flatnonzero(root != np.arange(len(ids)))
         return pa.RecordBatch.from_arrays([pa.array(ids[root[other]]), pa.array(ids[other])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ids, texts = None, [], []
+        group, ids, values = None, [], []
         for batch in batches:
-            for key, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            column = batch.column(2)
+            rows = (v.values.to_numpy() for v in column) if pa.types.is_list(column.type) else column.to_pylist()
+            for key, doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), rows, strict=True):
                 if key != group and ids:
-                    yield links(ids, texts)
-                    ids, texts = [], []
+                    yield links(ids, values)
+                    ids, values = [], []
                 group = key
                 ids.append(doc_id)
-                texts.append(text)
+                values.append(value)
         if ids:
-            yield links(ids, texts)
+            yield links(ids, values)
     return run
 
 
+def _confirm(size: int, percent: int):
+    def roots(texts: list[str]) -> np.ndarray:
+        parts = list(shingle_sets(pa.array(texts, pa.large_string()), size))
+        bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, _, b in parts]))])
+        return spanning_links(np.concatenate([h for _, h, _ in parts]), bounds, percent)
+    return _by_task(roots)
+
+
+def _dealt(members: DataFrame, group: str, weight: Column, limit: int) -> DataFrame:
+    """Tasks (``task``, ``doc_id``) in which any two members of a group meet, each with at most about twice ``limit`` of ``weight``."""
+    blocks = members.groupBy(group).agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
+    return (
+        members.join(blocks, group).withColumn("_own", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other")).alias("task"), F.col("rep").alias("doc_id"))
+    )
+
+
+def _linked_in_tasks(rows: DataFrame, work) -> DataFrame:
+    return rows.repartition("task").sortWithinPartitions("task").mapInArrow(work, _LINK)
+
+
+def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all texts which share a key and may be similar, from ``rep``, ``keys`` and ``smallest``.
+
+    Each text is compared with the first one of its key. Where all are close to it, they are joined
+    already; only the other keys' texts are compared among themselves.
+    """
+    share = least_share(percent)
+    keyed = sets.select("rep", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("rep").alias("centre"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("rep")).alias("members")).where("n > 1")
+    once = stored(shared.groupBy("centre", "n", "members").agg(F.min("key").alias("key")).select("key", "centre"))
+    met = stored(keyed.join(once, "key"))
+    sketch = lambda name: sets.select(F.col("rep").alias(name), F.col("smallest").alias(f"of_{name}"))
+    pairs = stored(
+        met.where("rep <> centre").select("centre", "rep").distinct().join(sketch("rep"), "rep").join(sketch("centre"), "centre")
+        .select("centre", "rep", may_be_similar(F.col("of_rep"), F.col("of_centre"), share).alias("near"))
+    )
+    unsettled = met.join(pairs.where("not near"), ["centre", "rep"]).select("key").distinct()
+    tasks = _dealt(stored(met.join(unsettled, "key").select("key", "rep")), "key", F.lit(1), BLOCK_SKETCHES)
+    rows = tasks.join(sketch("doc_id"), "doc_id").select("task", "doc_id", "of_doc_id")
+    others = _linked_in_tasks(rows, _by_task(lambda sketches: sketch_links(sketches, share)))
+    return pairs.where("near").select(F.col("centre").alias("a"), F.col("rep").alias("b")).unionAll(others).distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Groups of texts linked by the similarity of their sets of ``size``-word shingles.
 
@@ -140,35 +233,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block_shi
     are the same document: each gets the same result. A null doc_id gives a null component and
     is kept. An empty table gives no rows.
     """
-    sketches = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_sketches(size), _SKETCH))
+    sketches = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_sketches(size), _ROW))
     sets = stored(
         sketches.where("n_shingles > 0 and doc_id is not null")
-        .groupBy("shingle_set").agg(F.min_by(F.struct("n_shingles", "keys"), "doc_id").alias("_s"), F.min("doc_id").alias("rep"))
-        .select("shingle_set", "rep", "_s.n_shingles", "_s.keys")
+        .groupBy("shingle_set").agg(F.min_by(F.struct("n_shingles", "keys", "smallest"), "doc_id").alias("_s"), F.min("doc_id").alias("rep"))
+        .select("shingle_set", "rep", "_s.*")
     )
-    keyed = sets.select("rep", F.explode("keys").alias("key"))
-    centres = keyed.groupBy("key").agg(F.min("rep").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    meetings = keyed.join(centres, "key").where("rep <> centre").select(F.col("centre").alias("a"), F.col("rep").alias("b")).distinct()
-    clusters = connected_components(stored(meetings)).withColumnRenamed("node", "rep").withColumnRenamed("root", "cluster")
+    clusters = connected_components(stored(candidate_links(sets, percent))).select(F.col("node").alias("rep"), F.col("root").alias("cluster"))
     members = stored(clusters.join(sets.select("rep", "n_shingles"), "rep"))
-
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(blocks, "cluster").withColumn("_own", own)
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.col("rep").alias("doc_id"),
-            F.xxhash64("cluster", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("task"),
-        )
-    )
-    dealt = stored(dealt)
+    dealt = stored(_dealt(members, "cluster", F.col("n_shingles"), block_shingles))
     few = dealt.count() <= BROADCAST_ROWS
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(dealt) if few else dealt, "doc_id")
-    links = (
-        texts.select("task", "doc_id", "text").repartition("task").sortWithinPartitions("task")
-        .mapInArrow(_confirm(size, percent), "a long, b long")
-    )
+    links = _linked_in_tasks(texts.select("task", "doc_id", "text"), _confirm(size, percent))
     roots = connected_components(stored(links))
     found = sets.select("shingle_set", "rep").join(roots, F.col("rep") == F.col("node"), "left").select("shingle_set", F.coalesce("root", "rep").alias("_root"))
     component = F.when(F.col("n_shingles") > 0, F.col("_root")).otherwise(F.col("doc_id"))

@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from paperlake.llm import near_duplicates as module
 from paperlake.llm.near_duplicates import near_duplicates
 from paperlake.operators.components import connected_components
 
@@ -53,6 +54,26 @@ def test_components_equal_brute_force(spark, block_shingles):
     assert got == brute_force(rows, 4)
 
 
+def test_components_equal_brute_force_with_keys_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_SKETCHES", 3)
+    rows = made_up_rows(2)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()}
+    assert got == brute_force(rows, 4)
+
+
+def test_texts_of_one_template_are_no_candidates(spark, monkeypatch):
+    """Made-up pages that share a third of their shingles, as those of one site do, and one near copy."""
+    found = []
+    monkeypatch.setattr(module, "connected_components", lambda edges: found.append(edges.count()) or connected_components(edges))
+    rng = random.Random(4)
+    frame = [str(rng.random()) for _ in range(100)]
+    texts = [[*frame, *(str(rng.random()) for _ in range(100))] for _ in range(1500)]
+    texts.append([*texts[7][:-3], "a", "b", "c"])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [tuple(r) for r in near_duplicates(docs).where("not kept").select("doc_id", "component_id").collect()] == [(1500, 7)]
+    assert found == [1, 1]
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     schema = "doc_id long, text string"
     docs = spark.createDataFrame([(5, "a b c d e f"), (5, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f")], schema)
