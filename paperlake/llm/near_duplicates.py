@@ -34,7 +34,7 @@ BLOCK_SHINGLES = 2_000_000
 #: Smallest shingle hashes kept of each text, and texts of one key that a task compares by them.
 SKETCH = 128
 BLOCK_SKETCHES = 2_000
-#: Members of candidate clusters (two numbers each) that every executor may hold; beyond it, texts are shuffled to them.
+#: Ids of texts that share a key, or members of candidate clusters (two numbers each), that every executor may hold; beyond it, texts are shuffled to them.
 BROADCAST_ROWS = 2_000_000
 
 _ROW = "doc_id long, n_shingles long, shingle_set binary, keys array<long>, smallest array<int>"
@@ -198,24 +198,36 @@ def _linked_in_tasks(rows: DataFrame, work) -> DataFrame:
     return rows.repartition("task").sortWithinPartitions("task").mapInArrow(work, _LINK)
 
 
-def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that join all texts which share a key and may be similar, from ``rep``, ``keys`` and ``smallest``.
+def _small(ids: DataFrame) -> DataFrame:
+    """``ids`` of a stored table, broadcast if every executor may hold them."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
+def candidate_links(sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all texts which share a key and may be similar.
+
+    ``sets`` has the ``rep`` and ``keys`` of each distinct shingle set, ``sketches`` the ``smallest`` hashes by ``doc_id``.
 
     Each text is compared with the first one of its key. Where all are close to it, they are joined
     already; only the other keys' texts are compared among themselves.
     """
     share = least_share(percent)
     keyed = sets.select("rep", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("rep").alias("centre"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("rep")).alias("members")).where("n > 1")
-    once = stored(shared.groupBy("centre", "n", "members").agg(F.min("key").alias("key")).select("key", "centre"))
-    met = stored(keyed.join(once, "key"))
-    sketch = lambda name: sets.select(F.col("rep").alias(name), F.col("smallest").alias(f"of_{name}"))
+    shared = keyed.groupBy("key").agg(F.min("rep").alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre")
+    met = stored(keyed.join(shared, "key"))
+    wanted = _small(stored(met.select("rep").distinct()))
+    known = stored(sketches.withColumnRenamed("doc_id", "rep").join(wanted, "rep").select("rep", "smallest").dropDuplicates(["rep"]))
+    sketch = lambda name: known.select(F.col("rep").alias(name), F.col("smallest").alias(f"of_{name}"))
     pairs = stored(
         met.where("rep <> centre").select("centre", "rep").distinct().join(sketch("rep"), "rep").join(sketch("centre"), "centre")
         .select("centre", "rep", may_be_similar(F.col("of_rep"), F.col("of_centre"), share).alias("near"))
     )
     unsettled = met.join(pairs.where("not near"), ["centre", "rep"]).select("key").distinct()
-    tasks = _dealt(stored(met.join(unsettled, "key").select("key", "rep")), "key", F.lit(1), BLOCK_SKETCHES)
+    members = stored(met.join(unsettled, "key").select("key", "rep"))
+    # Keys with equal members are compared once.
+    sets_of = members.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("rep")).alias("members"))
+    once = sets_of.groupBy("n", "members").agg(F.min("key").alias("key")).select("key")
+    tasks = _dealt(stored(members.join(once, "key")), "key", F.lit(1), BLOCK_SKETCHES)
     rows = tasks.join(sketch("doc_id"), "doc_id").select("task", "doc_id", "of_doc_id")
     others = _linked_in_tasks(rows, _by_task(lambda sketches: sketch_links(sketches, share)))
     return pairs.where("near").select(F.col("centre").alias("a"), F.col("rep").alias("b")).unionAll(others).distinct()
@@ -236,14 +248,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block_shi
     sketches = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_sketches(size), _ROW))
     sets = stored(
         sketches.where("n_shingles > 0 and doc_id is not null")
-        .groupBy("shingle_set").agg(F.min_by(F.struct("n_shingles", "keys", "smallest"), "doc_id").alias("_s"), F.min("doc_id").alias("rep"))
+        .groupBy("shingle_set").agg(F.min_by(F.struct("n_shingles", "keys"), "doc_id").alias("_s"), F.min("doc_id").alias("rep"))
         .select("shingle_set", "rep", "_s.*")
     )
-    clusters = connected_components(stored(candidate_links(sets, percent))).select(F.col("node").alias("rep"), F.col("root").alias("cluster"))
+    clusters = connected_components(stored(candidate_links(sketches, sets, percent))).select(F.col("node").alias("rep"), F.col("root").alias("cluster"))
     members = stored(clusters.join(sets.select("rep", "n_shingles"), "rep"))
     dealt = stored(_dealt(members, "cluster", F.col("n_shingles"), block_shingles))
-    few = dealt.count() <= BROADCAST_ROWS
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(dealt) if few else dealt, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(_small(dealt), "doc_id")
     links = _linked_in_tasks(texts.select("task", "doc_id", "text"), _confirm(size, percent))
     roots = connected_components(stored(links))
     found = sets.select("shingle_set", "rep").join(roots, F.col("rep") == F.col("node"), "left").select("shingle_set", F.coalesce("root", "rep").alias("_root"))
