@@ -141,33 +141,40 @@ def row_tiebreak():
     return [F.col(c).asc_nulls_last() for c in TIEBREAK_COLUMNS]
 
 
-def dedup_works(unified: DataFrame) -> DataFrame:
-    """One whole record per work.
+def with_work_key(unified: DataFrame) -> DataFrame:
+    """The records with ``_key``, which is equal for all records of one work.
 
-    The key is the normalised DOI of the source id's latest row that has one, else
-    the source id, so all landings of a source id fall under one key.  Per key the
-    OpenAlex row wins, then the latest landing, then the smallest source id, then
-    (for re-landings at the same instant) the smallest values of ``TIEBREAK_COLUMNS``.
-    Two windows, hence two shuffles: by ``source_id`` and by the key.  Neither key
-    is hot: a DOI or a source id names one paper.
+    It is the normalised DOI of the source id's latest row that has one, else the
+    source id, so all landings of a source id fall under one key.
     """
     row_key = doi_key("doi")
     latest_key = F.max_by(row_key, F.when(row_key.isNotNull(), F.struct("_ingested_at", row_key))).over(
         Window.partitionBy("source_id")
     )
-    keyed = unified.withColumn(
+    return unified.withColumn(
         "_key",
         F.when(latest_key.isNotNull(), F.concat(F.lit("doi:"), latest_key)).otherwise(
             F.concat(F.lit("id:"), F.col("source_id"))
         ),
     )
+
+
+def dedup_works(unified: DataFrame) -> DataFrame:
+    """One whole record per work.
+
+    Records are matched by ``with_work_key``.  Per key the
+    OpenAlex row wins, then the latest landing, then the smallest source id, then
+    (for re-landings at the same instant) the smallest values of ``TIEBREAK_COLUMNS``.
+    Two windows, hence two shuffles: by ``source_id`` and by the key.  Neither key
+    is hot: a DOI or a source id names one paper.
+    """
     order = Window.partitionBy("_key").orderBy(
         (F.col("source") == "openalex").desc_nulls_last(),
         F.col("_ingested_at").desc_nulls_last(),
         F.col("source_id").asc(),
         *row_tiebreak(),
     )
-    return keyed.withColumn("_rn", F.row_number().over(order)).where("_rn = 1").drop("_rn", "_key")
+    return with_work_key(unified).withColumn("_rn", F.row_number().over(order)).where("_rn = 1").drop("_rn", "_key")
 
 
 def build_works(deduped: DataFrame) -> DataFrame:

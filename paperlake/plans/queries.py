@@ -179,6 +179,12 @@ def resolve_authors(spark: SparkSession, root: str) -> DataFrame:
     return people.resolve_authors(deduped, graph.citation_counts(etl.build_citations(deduped), deduped))
 
 
+def author_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """A profile of every person: works, citations, h-index, years, fields and co-authors."""
+    deduped = stored(etl.dedup_works(etl.unify_with_orcids(read_all_records(spark, root))))
+    return people.author_profiles(deduped, graph.citation_counts(etl.build_citations(deduped), deduped))
+
+
 def collaboration_network(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of authors with joint works."""
     c = corpus(spark, root)
@@ -810,6 +816,14 @@ def harvest_to_curated(spark: SparkSession, root: str) -> DataFrame:
     return refresh(spark, read_all_records(spark, root), harvested, f"{work}/curated")
 
 
+def citation_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed records into a fresh table of citation counts."""
+    from paperlake.streaming.citations import citation_gains as gains
+
+    work = scratch_path(spark, "citation-gains")
+    return gains(spark, root, f"{work}/table", f"{work}/checkpoint", file_glob="openalex_records.parquet")
+
+
 def harvest_stream_monitor(spark: SparkSession, root: str) -> DataFrame:
     from paperlake.streaming.harvest import harvest_stream_monitor as monitor
 
@@ -819,6 +833,14 @@ def harvest_stream_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def works_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Curated works that the rows landed since the cut date added, changed or replaced."""
+    from paperlake.operators.changes import works_change_feed as feed
+
+    raw = read_all_records(spark, root)
+    return feed(etl.unify_sources(_landed_before(raw, DEFAULT_CUT, True)), etl.unify_sources(raw))
+
+
 def incremental_works_merge(spark: SparkSession, root: str) -> DataFrame:
     """Build state from rows landed before the cut date, merge the later rows into it, return merged works."""
     from paperlake.plans.incremental import initial_state, merge_stored, read_state, write_state
