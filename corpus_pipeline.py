@@ -4,13 +4,14 @@ Every stage takes the session, the documents that the stage before left, and the
 other tables. All but the last return the columns of ``documents``; the last returns one row for
 each use of a document, in training order.
 
-Documents are dropped by their ``doc_id``, so rows that share one stay or go together, and rows
-without one stay. Null and empty texts, ties and empty tables are treated as the operators say.
+Rows are told apart by ``doc_id`` and text together, so null ids and ids that stand for several
+texts lose no text of their own. Rows equal in both are one document. Columns that the stages don't
+know pass through, whatever their names. An empty table stays empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.llm.contamination import contaminated
@@ -21,34 +22,68 @@ from paperlake.llm.queries import curriculum, held_out, table
 from paperlake.llm.toxicity import toxic_spans
 from paperlake.session import scratch_path, stored
 
-#: Ids of rejected documents that every executor may hold; beyond it, documents are shuffled to them.
+#: Keys of rejected documents that every executor may hold; beyond it, documents are shuffled to them.
 BROADCAST_ROWS = 2_000_000
 
 
+def row_key(text_sha256: Column | None = None) -> Column:
+    """A number for each ``doc_id`` and text; null texts count as empty."""
+    digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256) if text_sha256 is None else text_sha256
+    return F.xxhash64(F.col("doc_id").cast("long"), digest)
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The texts, with their ``row_key`` in place of the id."""
+    return docs.select(row_key().alias("doc_id"), "text")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among ``rejected``."""
-    ids = stored(rejected.select("doc_id").distinct())
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "doc_id", "left_anti").select(docs.columns)
+    """The documents whose ``row_key`` is not among the ``doc_id`` of ``rejected``."""
+    key = free_name("row", docs.columns)
+    keys = stored(rejected.select(F.col("doc_id").alias(key)).distinct())
+    return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, row_key() == F.col(key), "left_anti")
+
+
+def one_of_each(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``kept`` documents of ``found``, which has the ``row_key`` of each row as ``doc_id``; of rows that share one, a single row."""
+    found = stored(found.select("doc_id", "kept"))
+    left = without(docs, found.where("not kept"))
+    repeated = stored(found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return left
+    key = free_name("row", docs.columns)
+    again = left.withColumn(key, row_key()).join(repeated.withColumnRenamed("doc_id", key), key, "left_semi").dropDuplicates([key])
+    return without(left, repeated).unionByName(again.select(docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a word that is more likely toxic than not."""
-    return without(docs, toxic_spans(docs, table(spark, sf_dir, "labels"), trainable=~held_out()).where("score >= 0.5"))
+    """Drop documents that are more likely toxic than not.
+
+    Null and empty texts stay. Rows without an id are judged like all others, but teach nothing.
+    """
+    labels = table(spark, sf_dir, "labels")
+    return without(docs, toxic_spans(docs, labels, trainable=~held_out(), name=row_key()).where("score >= 0.5"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of identical texts."""
-    return without(docs, exact_duplicates(docs).where("not kept"))
+    """Keep one document of each group of identical texts: that with the largest id, or any if none has one.
+
+    Null and empty texts are one group. Of repeated rows one stays.
+    """
+    return one_of_each(docs, exact_duplicates(docs).select(row_key(F.col("text_sha256")).alias("doc_id"), "kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one document of each group of near-duplicates; which one follows from a hash, so reruns agree.
+
+    Texts without words are similar to nothing and stay. Of repeated rows one stays.
+    """
+    return one_of_each(docs, near_duplicates(keyed(docs)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    return without(docs, contaminated(docs, table(spark, sf_dir, "benchmark")))
+    """Drop documents that contain a benchmark item. Null and empty texts, and repeated clean rows, stay."""
+    return without(docs, contaminated(keyed(docs), table(spark, sf_dir, "benchmark")))
 
 
 def free_name(name: str, taken: list[str]) -> str:
@@ -62,6 +97,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in training order, each as often as its source's weight asks for.
 
     Adds the number of the ``use`` and its ``position``; columns of these names keep theirs, and the new ones get an underscore.
+    Repeated rows are placed one by one, null sources are one source, and texts without words are placed but count for nothing.
     """
     use, position = (free_name(name, docs.columns) for name in ("use", "position"))
     uses = place_documents(docs, curriculum(docs), carry=True).select("document", F.posexplode("positions").alias(use, position))

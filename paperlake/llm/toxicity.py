@@ -275,11 +275,10 @@ def _score(tagger: ToxicTagger | None):
                     found = toxic_words(tagger, part, own)
                     score = document_scores(tagger, found)
                     shown = np.flatnonzero((found.chance >= 0.5) & (score[found.doc] >= 0.5))
+                    chars = np.concatenate([[0], np.cumsum((part & 0xC0) != 0x80)]) if len(shown) else None
                     for i, d in zip(shown.tolist(), found.doc[shown].tolist(), strict=True):
                         start, end = found.starts[i], found.ends[i]
-                        before = int(np.count_nonzero((part[own[d]:start] & 0xC0) != 0x80))
-                        inside = int(np.count_nonzero((part[start:end] & 0xC0) != 0x80))
-                        spans[d].append({"start": before, "length": inside})
+                        spans[d].append({"start": int(chars[start] - chars[own[d]]), "length": int(chars[end] - chars[start])})
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(a, b - a), pa.array(score),
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))),
@@ -287,7 +286,7 @@ def _score(tagger: ToxicTagger | None):
     return run
 
 
-def toxic_spans(docs: DataFrame, labels: DataFrame, trainable: Column, per_label: int = 2000, max_chars: int = 20_000) -> DataFrame:
+def toxic_spans(docs: DataFrame, labels: DataFrame, trainable: Column, per_label: int = 2000, max_chars: int = 20_000, name: Column | None = None) -> DataFrame:
     """Toxicity of every text: ``doc_id``, ``score`` from 0 to 1, and ``spans`` of toxic words in code points.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``toxic`` (0, 1 or null).
@@ -299,6 +298,7 @@ def toxic_spans(docs: DataFrame, labels: DataFrame, trainable: Column, per_label
     Null and empty texts and texts without any evidence score 0, and so does everything when the
     labels name no toxic or no clean document. A document with several labels counts as toxic if any
     says so. Repeated rows are each scored; a null doc_id is scored too. An empty table gives no rows.
+    ``name``, a number made from the columns of ``docs``, takes the place of ``doc_id`` in the result.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
     short = docs.where(trainable & (F.length("text") <= max_chars)).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -311,4 +311,5 @@ def toxic_spans(docs: DataFrame, labels: DataFrame, trainable: Column, per_label
     toxic = {r.doc_id: r.toxic for r in first}
     rows = sorted(short.where(F.col("doc_id").isin(list(toxic))).collect(), key=lambda r: (r.doc_id, r.text))
     tagger = train([r.text for r in rows], [toxic[r.doc_id] for r in rows])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_score(tagger), _SCORES)
+    named = (F.col("doc_id") if name is None else name).cast("long").alias("doc_id")
+    return docs.select(named, F.col("text").cast("string")).mapInArrow(_score(tagger), _SCORES)
