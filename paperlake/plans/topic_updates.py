@@ -6,7 +6,6 @@ and the topics of all works. Later runs load the model, score the new works and
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +18,13 @@ from paperlake.sources.raw_zone import path_exists
 
 def is_saved(spark: SparkSession, store: str) -> bool:
     """Whether the store holds a whole model; its topics table is written last."""
-    return path_exists(spark, f"{store}/topics/_SUCCESS")
+    return path_exists(spark, f"{store}/topic_model/_SUCCESS") and path_exists(spark, f"{store}/topics/_SUCCESS")
 
 
 def fit_and_save(works: DataFrame, word_lists: DataFrame, store: str, params: TopicParams = TopicParams()) -> None:
     """Fit the topic model on ``works`` and save it with their topics."""
     fitted = topic_outputs(works, word_lists, params)
-    # The distributed model also holds a vertex for each training document, which scoring doesn't need.
-    scorer = PipelineModel([*fitted.model.featurizer.stages, fitted.model.model.toLocal()])
-    scorer.write().overwrite().save(f"{store}/model")
+    topics.save_model(fitted.model, works.sparkSession, f"{store}/topic_model")
     update_bucketed(fitted.work_topics, f"{store}/work_topics", "work_id")
     fitted.topics.write.mode("overwrite").parquet(f"{store}/topics")
 
@@ -49,10 +46,10 @@ def assign_new_works(earlier: DataFrame, works: DataFrame, word_lists: DataFrame
     spark = works.sparkSession
     if not is_saved(spark, store):
         fit_and_save(earlier, word_lists, store, params)
-    scorer = PipelineModel.load(f"{store}/model")
+    model = topics.load_model(spark, f"{store}/topic_model")
     table = spark.read.parquet(f"{store}/topics")
     tokens = text.tokenize_abstracts(changed_works(earlier, works), text.word_list(word_lists, "stop"))
-    assigned = stored(topics.dominant_topics(scorer, tokens, scorer.stages[-1].getK()))
+    assigned = stored(topics.assign_topics(model, tokens))
     update_bucketed(assigned, f"{store}/work_topics", "work_id")
     return assigned.join(F.broadcast(table.select("topic_id", "label")), "topic_id", "left").select("work_id", "year", "topic_id", "label", "topic_score")
 

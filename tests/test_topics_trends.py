@@ -118,3 +118,13 @@ def test_lda_recovers_planted_groups(spark):
         prefixes = [r.term[:4] for r in rs[:8]]
         majority += max(prefixes.count(p) for p in set(prefixes)) > len(prefixes) / 2
     assert majority >= 2
+
+
+def test_topics_do_not_depend_on_partitions(spark):
+    rows = [(f"w{d}", 2020, [f"{'abc'[d % 3]}{(d * i) % 7}" for i in range(1, 30)] if d % 10 else None) for d in range(90)]
+    tokens = spark.createDataFrame(rows, "work_id string, year int, tokens array<string>")
+    vocab = text.build_vocabulary(tokens, 1000, 2, 0.9)
+    one, many = (topics.fit_model(tokens.repartition(n, "work_id"), vocab, k=4, max_iter=25) for n in (1, 5))
+    assert one.shares == pytest.approx(many.shares, rel=1e-6)
+    scores = {r.work_id: (r.topic_id, r.topic_score) for r in topics.assign_topics(one, tokens).collect()}
+    assert len(scores) == 90 and scores["w0"] == (0, 1 / one.k)
