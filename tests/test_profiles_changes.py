@@ -56,3 +56,13 @@ def test_citation_gains_over_restarts(spark, out_dir):
     assert gains() == {"W1": (3, 20, 6, 9, 3), "W2": (5, 5, 4, 4, 0)}
     land(("W2", 8, "2026-01-02T00:00:00"), ("W1", 9, "2026-01-10T00:00:00"))
     assert gains() == gains() == {"W1": (3, 20, 6, 9, 3), "W2": (2, 5, 8, 4, -4)}
+
+
+def test_streams_read_tables_of_one_file_and_of_many(spark, data_dir, out_dir):
+    from paperlake.plans import queries
+
+    for name in ("openalex_records", "harvest_pages"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{out_dir}/{name}.parquet")
+    for query in (queries.citation_gains, queries.harvest_stream_monitor):
+        want = sorted(query(spark, f"{data_dir}/sf0.001").collect(), key=str)
+        assert want and sorted(query(spark, out_dir).collect(), key=str) == want
