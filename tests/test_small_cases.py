@@ -52,3 +52,15 @@ def test_stored_tables_become_views(spark, tmp_path):
     got = {r.view_name: (r.available, r.row_count) for r in list_tables(spark, load_tables(spark, str(tmp_path))).collect()}
     assert len(got) == 15 and got["works"] == (True, 3) and got["metrics"] == (False, None)
     assert spark.sql("select max(id) m from works").first().m == 2
+
+
+def test_suggestions_for_beginnings_of_any_length(spark):
+    titles = ["Deep learning", "deeplearning", "A deep sea", "Deepest lakes now", "Sea deep"]
+    typed = ["de", "deep", "deepe", "deeplearnin", "deep l", "deep le", "a deep s", "sea", "sea deep", "deep x"]
+    documents = spark.createDataFrame([(str(i), t, None, float(-i)) for i, t in enumerate(titles)], "work_id string, title string, primary_field string, pagerank double")
+    requests = spark.createDataFrame([(i, q) for i, q in enumerate(typed)], "request_id long, q string")
+    got = {}
+    for r in search.suggest_titles(documents, requests).orderBy("request_id", "rank").collect():
+        got.setdefault(typed[r.request_id], []).append(r.suggestion)
+    want = {q: [t for t in titles if f" {q}" in f" {t.lower()}"] for q in typed}
+    assert got == {q: found for q, found in want.items() if found}
