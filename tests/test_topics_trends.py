@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from paperlake.operators import text, topics, trends
 
@@ -90,6 +91,19 @@ def test_tokens_split_accents_and_keep_repeats(spark):
     assert row.tokens[:3] == ["caf", "rewh", "rewh"] and "xyz" not in row.tokens and "de" not in row.tokens
 
 
+def test_tokens_are_extracted_from_texts_rather_than_split(spark, capsys):
+    """Splitting by a pattern takes Spark several times as long. The texts are made up."""
+    import re
+
+    texts = ["", "a-b", "--The  cats_9, caf\u00e9 THE cat;", " \u0130stanbul and\nK\u00f6ln ", "it's 3.1415 or 2,718", "x" * 40 + "_", None]
+    tokens = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", "t", text.abstract_tokens(F.col("t"), ["the", "and"]).alias("tokens"))
+    for row in tokens.collect():
+        lowered = None if row.t is None else re.split("[^A-Za-z0-9_]+", row.t.lower())
+        assert row.tokens == (None if lowered is None else [t for t in lowered if len(t) >= 3 and t not in ("the", "and")])
+    tokens.explain()
+    assert "split(" not in capsys.readouterr().out
+
+
 def test_lda_recovers_planted_groups(spark):
     import random
 
