@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from paperlake.operators.period_trends import topic_period_trends
-from paperlake.operators.phrase_labels import topic_phrase_labels
+from paperlake.operators.phrase_labels import topic_phrase_labels, word_runs
 from paperlake.operators.topic_quality import topic_coherence
 
 TERMS = "topic_id int, rank int, term string"
@@ -115,6 +116,14 @@ def plain_phrase(abstracts, top, excluded):
     return (scored[0][1], -scored[0][0], len(works[scored[0][1]])) if scored else (None, None, 0)
 
 
+def test_word_runs_are_extracted_rather_than_split(spark, capsys):
+    """Splitting by a pattern takes Spark several times as long. The text is made up."""
+    runs = spark.createDataFrame([("-Deep  neural-nets, (RNN) \x01caf\u00e9\nau lait -- x",)], "t string").select(word_runs(F.col("t")).alias("runs"))
+    assert runs.first().runs == [["deep", "neural", "nets"], ["rnn"], ["caf\u00e9", "au", "lait"], ["x"]]
+    runs.explain()
+    assert "split(" not in capsys.readouterr().out
+
+
 def test_phrase_labels_equal_plain_mining(spark):
     rng = random.Random(4)
     words = ["deep", "Learning", "neural", "net", "cell", "the", "éclair", "of", "x2y"]
